@@ -32,11 +32,22 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str,
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                   left_ts: str, right_ts: str, lower_ms: int, upper_ms: int) -> DataFrame:
-    """Pairs with equal keys and ``left_ts + lower <= right_ts <= left_ts + upper``."""
-    cond = [left[left_key] == right[right_key],
-            right[right_ts] >= left[left_ts] + lower_ms,
-            right[right_ts] <= left[left_ts] + upper_ms]
-    return left.join(right, cond, "inner")
+    """Pairs with equal keys and ``left_ts + lower <= right_ts <= left_ts + upper`` (inclusive).
+
+    The equi-join key is (key, time bucket of the right row), buckets being
+    as wide as the interval; each left row is sent to the (at most two)
+    buckets its interval touches. A hot key is thereby split by time and
+    every join task holds only one interval's worth of that key's rows.
+    """
+    width = max(upper_ms - lower_ms, 1)
+    lb = left.withColumn("_bk", F.explode(F.sequence(
+        F.floor((F.col(left_ts) + lower_ms) / width).cast("long"),
+        F.floor((F.col(left_ts) + upper_ms) / width).cast("long"))))
+    rb = right.withColumn("_bk", F.floor(F.col(right_ts) / width).cast("long"))
+    cond = [lb[left_key] == rb[right_key], lb["_bk"] == rb["_bk"],
+            rb[right_ts] >= lb[left_ts] + lower_ms,
+            rb[right_ts] <= lb[left_ts] + upper_ms]
+    return lb.join(rb, cond, "inner").drop(lb["_bk"]).drop(rb["_bk"])
 
 
 def window_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
