@@ -145,7 +145,7 @@ def bitmap_membership(members: DataFrame, group: str, member: str, probes: DataF
                                "_pos": F.bitmap_bit_position("probe_id")})
     hit = pairs.join(bitmaps.withColumnRenamed(group, "_g"),
                      [pairs[group].eqNullSafe(F.col("_g")), pairs["_bk"] == bitmaps["_bk"]], "left")
-    byte = F.conv(F.hex(F.expr("substring(_bm, floor(_pos / 8) + 1, 1)")), 16, 10).cast("int")
-    present = F.coalesce(byte.bitwiseAND(F.shiftleft(F.lit(1), (F.col("_pos") % 8).cast("int"))) != 0,
-                         F.lit(False))
+    present = F.coalesce(F.expr(
+        "(CAST(conv(hex(substring(_bm, CAST(floor(_pos / 8) AS INT) + 1, 1)), 16, 10) AS INT)"
+        " & shiftleft(1, CAST(_pos % 8 AS INT))) <> 0"), F.lit(False))
     return hit.select(pairs[group].alias(group), "probe_id", present.alias("present"))
