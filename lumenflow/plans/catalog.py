@@ -342,3 +342,46 @@ RANDOM_ORDER_SCORE_SQL = """
 SELECT DISTINCT movie_id, CAST(('0x' || left(md5('42:' || movie_id), 16))::UBIGINT AS DOUBLE) / 18446744073709551616.0 AS score
 FROM movie_catalog
 """
+
+
+# ------------------------------------------------------------- suggestions
+
+def description_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lumenflow.operators import suggest
+    return suggest.vocabulary(postings_of(spark, data_dir), "description")
+
+
+def term_suggestions_for(spark: SparkSession, data_dir: str, inputs: DataFrame, mode: str = "missing",
+                         size: int = 5) -> DataFrame:
+    """Spelling suggestions from the description vocabulary for a table of input texts."""
+    from lumenflow.operators import suggest
+    return suggest.suggest_terms(description_vocabulary(spark, data_dir), inputs, "text", mode, size)
+
+
+def phrase_suggestions_for(spark: SparkSession, data_dir: str, phrases: DataFrame, max_errors: int = 2,
+                           confidence: float = 1.0, size: int = 3) -> DataFrame:
+    """Whole-phrase corrections of ``(phrase_id, phrase)`` rows against the descriptions."""
+    from lumenflow.operators import suggest
+    tokens = catalog_token_table(spark, data_dir)
+    return suggest.suggest_phrases(description_vocabulary(spark, data_dir), tokens, ID, "description",
+                                   phrases, max_errors, 3, confidence, size)
+
+
+def title_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion entries: typed titles with their genres as contexts and votes as weight."""
+    docs = typed_catalog(spark, data_dir)
+    return docs.select(F.col(ID).alias("id"), F.col("title").alias("input"),
+                       F.array_distinct("genre").alias("contexts"), F.col("votes").alias("weight"))
+
+
+def title_completion_for(spark: SparkSession, data_dir: str, requests: DataFrame, n: int = 5) -> DataFrame:
+    """Titles completing each (prefix, context) request, best ``n`` by votes."""
+    from lumenflow.operators import suggest
+    out = suggest.complete_prefix(title_entries(spark, data_dir), requests, n)
+    return out.select("prefix", "context", F.col("id").alias(ID), F.col("input").alias("title"),
+                      F.col("rank").cast("int"))
+
+
+def batch_search_for(spark: SparkSession, data_dir: str, queries: DataFrame) -> DataFrame:
+    """Ranked hits of many match queries ``(query_id, field, text, size)`` at once."""
+    return search.batch_match(postings_of(spark, data_dir), ID, queries)

@@ -296,3 +296,25 @@ def format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         ("profile_docs", "email", "email", read_table(spark, data_dir, "profile_docs")),
         ("login_events", "ip", "ip", logins(spark, data_dir)),
     ])
+
+
+# ------------------------------------------------------------- click lines
+
+def parse_click_lines(lines: DataFrame, line: str = "value") -> DataFrame:
+    """Typed clicks from headerless 'user, url, ts_ms' lines (', ' between fields).
+
+    The user name is the text before the first separator and the time the
+    text after the last one, so URLs may hold commas. Fields are trimmed;
+    an empty field is null. ``event_second`` truncates the event time to
+    whole seconds, as the SQL form of the job does.
+    """
+    m = [F.regexp_extract(F.col(line), r"(?s)^(.*?), (.*), (.*)$", i) for i in (1, 2, 3)]
+
+    def field(c):
+        t = F.trim(c)
+        return F.when(t != "", t)
+
+    ts = field(m[2]).try_cast("long")
+    return lines.select(field(m[0]).alias("user_name"), field(m[1]).alias("url"), ts.alias("ts_ms"),
+                        F.timestamp_millis(ts).alias("event_time"),
+                        F.date_trunc("second", F.timestamp_millis(ts)).alias("event_second"))
