@@ -54,7 +54,12 @@ def hot_urls_top_two_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_messages_stream(spark: SparkSession, data_dir: str, horizon: str = "1 hour") -> DataFrame:
-    """Streaming de-duplication of order messages by message id, state bounded by ``horizon``."""
+    """Streaming de-duplication of order messages by message id, state bounded by ``horizon``.
+
+    The stream keeps the first occurrence to arrive; retries repeat the same
+    content, so only the (partition, offset) kept can differ from the batch
+    job, which keeps the smallest.
+    """
     from lumenflow.sources import messages
     root = fresh_dir(spark, "dedupe_stream")
     log = jobs.table_stream(spark, table_path(data_dir, "message_log")).where(F.col("topic") == "order-json")
