@@ -4,8 +4,8 @@
 per change. An outcome depends on the earlier changes of the same id, so
 each touched id's changes are applied in sequence order; ids without
 changes never leave the JVM (they are carried over by an anti-join), and
-only the touched documents meet their changes in a co-grouped, Arrow-batched
-function.
+only the touched documents meet their changes, in one sorted Arrow-batched
+pass per partition.
 
 Outcomes (result, status): index -> updated 200 / created 201; create ->
 conflict 409 / created 201; update -> not_found 404, noop 200 (nothing
@@ -25,9 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-OUTCOME_COLUMNS = ["seq", "doc_id", "op", "result", "status", "version"]
-
-
 def _clean(v):
     if isinstance(v, np.ndarray):
         return [_clean(x) for x in v.tolist()]
@@ -88,39 +85,68 @@ def _apply_one(doc: dict | None, changes: list[dict], id_col: str, value_cols: S
 
 def apply_changes(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_id",
                   seq: str = "seq") -> tuple[DataFrame, DataFrame]:
-    """Apply ordered changes to a keyed snapshot; return (outcomes, new snapshot)."""
+    """Apply ordered changes to a keyed snapshot; return (outcomes, new snapshot).
+
+    The touched documents and their changes are tagged, hash-partitioned by
+    id and sorted by (id, snapshot row first, seq) within partitions; one
+    Arrow-batched pass per partition then walks each id's rows in order.
+    A hot id's changes are applied by one task, as their order requires.
+    """
     value_cols = [c for c in snapshot.columns if c not in (id_col, "version")]
-    doc_schema = snapshot.schema
     touched = changes.select(id_col).distinct()
     base = snapshot.join(touched, id_col, "left_semi")
     untouched = snapshot.join(touched, id_col, "left_anti")
 
-    fields = [T.StructField("_kind", T.StringType()), T.StructField(seq, T.LongType()),
-              T.StructField("op", T.StringType()), T.StructField("result", T.StringType()),
-              T.StructField("status", T.IntegerType()), T.StructField("out_version", T.LongType())]
-    out_schema = T.StructType(fields + list(doc_schema.fields))
-
-    def run(docs: pd.DataFrame, chs: pd.DataFrame) -> pd.DataFrame:
-        if chs.empty:
-            return pd.DataFrame(columns=out_schema.fieldNames())
-        key = chs[id_col].iloc[0]
-        doc = None
-        if not docs.empty:
-            doc = {c: _clean(docs[c].iloc[0]) for c in docs.columns}
-        ordered = chs.sort_values(seq)
-        records = [{c: _clean(v) for c, v in r.items()} for r in ordered.to_dict("records")]
-        outcomes, final = _apply_one(doc, records, id_col, value_cols)
-        rows = [{"_kind": "outcome", seq: o["seq"], "op": o["op"], "result": o["result"],
-                 "status": o["status"], "out_version": o["version"], id_col: key} for o in outcomes]
+    change_types = {f.name: f.dataType for f in changes.schema.fields}
+    docs_tagged = base.select(id_col, F.lit(0).alias("_src"), F.lit(None).cast("long").alias(seq),
+                              F.lit(None).cast("string").alias("op"),
+                              F.lit(None).cast(change_types["fields"]).alias("fields"),
+                              "version", *value_cols)
+    changes_tagged = changes.select(id_col, F.lit(1).alias("_src"), F.col(seq).cast("long"), "op", "fields",
+                                    F.lit(None).cast("long").alias("version"), *value_cols)
+    rows = (docs_tagged.unionByName(changes_tagged).repartition(id_col)
+            .sortWithinPartitions(id_col, "_src", seq))
+
+    out_fields = [T.StructField("_kind", T.StringType()), T.StructField(seq, T.LongType()),
+                  T.StructField("op", T.StringType()), T.StructField("result", T.StringType()),
+                  T.StructField("status", T.IntegerType()), T.StructField("out_version", T.LongType())]
+    out_schema = T.StructType(out_fields + list(snapshot.schema.fields))
+    names = out_schema.fieldNames()
+
+    def flush(key, doc, pending, out):
+        if key is None:
+            return
+        outcomes, final = _apply_one(doc, pending, id_col, value_cols)
+        for o in outcomes:
+            out.append({"_kind": "outcome", seq: o["seq"], "op": o["op"], "result": o["result"],
+                        "status": o["status"], "out_version": o["version"], id_col: key})
         if final is not None:
             final[id_col] = key
-            rows.append({"_kind": "doc", **final})
-        out = pd.DataFrame(rows, columns=out_schema.fieldNames())
-        return out.astype(object).where(out.notna(), None)
+            out.append({"_kind": "doc", **final})
+
+    def run(batches):
+        key, doc, pending = None, None, []
+        for pdf in batches:
+            out = []
+            for r in pdf.to_dict("records"):
+                r = {c: _clean(v) for c, v in r.items()}
+                if r[id_col] != key:
+                    flush(key, doc, pending, out)
+                    key, doc, pending = r[id_col], None, []
+                if r["_src"] == 0:
+                    doc = r
+                else:
+                    pending.append(r)
+            if out:
+                frame = pd.DataFrame(out, columns=names)
+                yield frame.astype(object).where(frame.notna(), None)
+        out = []
+        flush(key, doc, pending, out)
+        if out:
+            frame = pd.DataFrame(out, columns=names)
+            yield frame.astype(object).where(frame.notna(), None)
 
-    change_cols = [id_col, seq, "op", "fields", *value_cols]
-    applied = (base.groupBy(id_col).cogroup(changes.select(*change_cols).groupBy(id_col))
-               .applyInPandas(run, out_schema))
+    applied = rows.mapInPandas(run, out_schema)
     outcomes = applied.where(F.col("_kind") == "outcome").select(
         seq, id_col, "op", "result", "status", F.col("out_version").alias("version"))
     changed_docs = applied.where(F.col("_kind") == "doc").select(*snapshot.columns)

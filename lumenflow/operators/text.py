@@ -63,13 +63,17 @@ def build_postings(tokens: DataFrame, id_col: str) -> DataFrame:
 
     One row per (field, term, id): tf, sorted positions, field_length, df,
     doc_count and avg_field_length. Per-field statistics are a tiny table
-    (one row per field); document frequencies are a partial aggregate joined
-    on (field, term).
+    (one row per field); field lengths and document frequencies are
+    aggregates of the per-document rows, joined on (id, field) and (field, term).
+    The per-document rows are checkpointed (an action) before the joins.
     """
     per_doc = tokens.groupBy("field", "term", id_col).agg(
         F.count(F.lit(1)).cast("int").alias("tf"),
         F.sort_array(F.collect_list("position")).alias("positions"))
-    lengths = tokens.groupBy(id_col, "field").agg(F.count(F.lit(1)).cast("int").alias("field_length"))
+    # three consumers read the per-document rows; checkpointing them to the shared
+    # checkpoint folder tokenizes the corpus once instead of three times
+    per_doc = per_doc.checkpoint()
+    lengths = per_doc.groupBy(id_col, "field").agg(F.sum("tf").cast("int").alias("field_length"))
     field_stats = lengths.groupBy("field").agg(F.count(F.lit(1)).alias("doc_count"),
                                                F.avg("field_length").alias("avg_field_length"))
     dfs = per_doc.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
