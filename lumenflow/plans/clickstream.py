@@ -476,3 +476,9 @@ def view_id_range_copy(spark: SparkSession, data_dir: str, lo: int | None = None
     url = jdbc.embedded_url(fresh_dir(spark, "viewdb").rsplit("/", 1)[-1])
     jdbc.write_table(views, url, "PAGE_VIEWS")
     return jdbc.read_key_range(spark, url, "PAGE_VIEWS", "view_id", lo, hi, n)
+
+
+def late_url_rows_diverted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views too late for the late-tolerant URL counts, unchanged (their side table)."""
+    _, too_late = analytic_late_counts(page_views(spark, data_dir))
+    return too_late

@@ -161,3 +161,9 @@ def message_sequence_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MESSAGE_SEQUENCE_FILE_SQL = "SELECT key, value FROM message_log"
+
+
+def decode_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order messages that fail decoding: malformed, missing or mistyped fields, null values."""
+    _, rejects = decode_order_messages_with_rejects(spark, data_dir)
+    return rejects

@@ -267,3 +267,8 @@ SELECT t.event_type, c.c_custkey AS probe_id,
        EXISTS (SELECT 1 FROM m WHERE m.event_type IS NOT DISTINCT FROM t.event_type AND m.user_id = c.c_custkey) AS present
 FROM t, customer c
 """
+
+
+def key_check_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings and rows per key check, checks without findings included with 0."""
+    return check_totals(check_keys(spark, data_dir))
