@@ -183,3 +183,57 @@ def dedupe_stream(stream: DataFrame, id_col: str, ts: str, horizon: str, out: st
         s = transform(s)
     writer = s.writeStream.format("parquet").option("path", out).outputMode("append")
     run_available(writer, checkpoint)
+
+
+# ------------------------------------------------------ updating aggregates
+
+def updating_aggregate(counts: DataFrame, out: str, checkpoint: str) -> None:
+    """Run a streaming aggregate in update mode, committing each batch's changed rows."""
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        commit_batch(batch, out, batch_id)
+
+    run_available(counts.writeStream.outputMode("update").foreachBatch(commit), checkpoint)
+
+
+def latest_rows(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """The newest committed version of each key's aggregate row."""
+    batches = committed_batches(spark, out)
+    values = [c for c in batches.columns if c not in keys and c != "batch_id"]
+    latest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+# --------------------------------------------------------- split outputs
+
+def split_outputs(stream: DataFrame, outputs: dict[str, Callable[[DataFrame], DataFrame]], root: str,
+                  checkpoint: str) -> None:
+    """Write several derived outputs of every micro-batch, each committed per batch id."""
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, derive in outputs.items():
+                commit_batch(derive(batch), f"{root}/{name}", batch_id)
+        finally:
+            batch.unpersist()
+
+    run_available(stream.writeStream.foreachBatch(commit), checkpoint)
+
+
+# ----------------------------------------------------------- stream joins
+
+def interval_join_stream(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                         left_ts: str, right_ts: str, lower_ms: int, upper_ms: int, delay: str,
+                         out: str, checkpoint: str) -> None:
+    """Stream-stream interval join; watermarks on both sides bound the join state.
+
+    State for a row is dropped once the other side's watermark passes its
+    interval, so ``delay`` must exceed the disorder of either stream for no
+    pair to be missed.
+    """
+    lt, rt = f"_{left_ts}_t", f"_{right_ts}_t"
+    lw = left.withColumn(lt, event_time(left_ts)).withWatermark(lt, delay)
+    rw = right.withColumn(rt, event_time(right_ts)).withWatermark(rt, delay)
+    cond = F.expr(f"{left_key} = {right_key} AND {rt} >= {lt} + INTERVAL {lower_ms} MILLISECONDS "
+                  f"AND {rt} <= {lt} + INTERVAL {upper_ms} MILLISECONDS")
+    pairs = lw.join(rw, cond, "inner").drop(lt, rt)
+    run_available(pairs.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
