@@ -28,16 +28,23 @@ def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_views")
 
 
-def distinct_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page views with redelivered copies removed (copies share ``view_id``)."""
-    return page_views(spark, data_dir).dropDuplicates(["view_id"])
+def distinct_views(spark: SparkSession, data_dir: str, *conditions) -> DataFrame:
+    """Page views meeting ``conditions``, redelivered copies removed (copies share ``view_id``).
+
+    Copies are identical rows, so the conditions are applied before the
+    de-duplication, where they reach the Parquet scan.
+    """
+    views = page_views(spark, data_dir)
+    for c in conditions:
+        views = views.where(c)
+    return views.dropDuplicates(["view_id"])
 
 
 def _named_views(spark, data_dir, need_url=False):
-    df = distinct_views(spark, data_dir).where(F.col("user_name").isNotNull())
+    conditions = [F.col("user_name").isNotNull()]
     if need_url:
-        df = df.where(F.col("url").isNotNull())
-    return df
+        conditions.append(F.col("url").isNotNull())
+    return distinct_views(spark, data_dir, *conditions)
 
 
 # ---------------------------------------------------------------- latest view
@@ -101,7 +108,7 @@ WHERE row_num <= 2
 
 def hot_urls_top_two_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two most viewed URLs per 10-second window sliding by 5 seconds."""
-    views = (distinct_views(spark, data_dir).where(F.col("url").isNotNull())
+    views = (distinct_views(spark, data_dir, F.col("url").isNotNull())
              .withColumn("event_time", event_time("ts_ms")))
     counts = timewindows.window_aggregate(views, ["url"], "event_time", "10 seconds", "5 seconds")
     ranked = timewindows.top_n(counts, ["window_start"], [F.col("cnt").desc(), F.col("url")], 2)
@@ -345,7 +352,7 @@ def user_name_string_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_split_lateral(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each viewed URL on '?' in a lateral join: one row per piece."""
     from lumenflow.operators import udfs
-    views = distinct_views(spark, data_dir).where(F.col("url").isNotNull())
+    views = distinct_views(spark, data_dir, F.col("url").isNotNull())
     return udfs.split_lateral(views, "view_id", "url", "?")
 
 
@@ -440,7 +447,7 @@ AND user_name NOT IN (SELECT user_id FROM order_events)
 
 def user_activity_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     from lumenflow.operators import joins
-    views = _named_views(spark, data_dir).where(F.col("url").isNotNull())
+    views = _named_views(spark, data_dir, need_url=True)
     orders = read_table(spark, data_dir, "order_events").select("user_id", "order_id").distinct()
     return joins.cogroup_lists(views.select(F.col("user_name").alias("user"), F.col("url")),
                                orders.select(F.col("user_id").alias("user"), F.col("order_id")),

@@ -160,7 +160,8 @@ def order_click_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order creation with the user's views from 5 s before to 10 s after it."""
     creates = (orders(spark, data_dir).where(sequences.normalized("event_type") == "create").distinct()
                .select("order_id", "user_id", F.col("ts_ms").alias("order_ts")))
-    views = (read_table(spark, data_dir, "page_views").dropDuplicates(["view_id"])
+    views = (read_table(spark, data_dir, "page_views").where(F.col("user_name").isNotNull())
+             .dropDuplicates(["view_id"])
              .select("view_id", "user_name", "url", F.col("ts_ms").alias("view_ts")))
     pairs = joins.interval_join(creates, views, "user_id", "user_name", "order_ts", "view_ts", -5000, 10_000)
     return pairs.select("order_id", "user_id", "order_ts", "view_id", "url", "view_ts")

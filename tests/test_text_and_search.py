@@ -149,3 +149,30 @@ def test_field_value_factor_log1p_and_cap(spark):
     assert out["a"] == 0.0
     assert out["b"] == pytest.approx(2 * math.log10(101))
     assert out["c"] == pytest.approx(2 * 5.0)
+
+
+def test_term_candidates_equal_brute_force(spark):
+    from lumenflow.operators import suggest
+    vocab_terms = ["lucene", "lucent", "rocks", "rock", "lucky", "lacene", "luc", "rockstar", "lxcenee"]
+    vocab = spark.createDataFrame([(t, i + 1) for i, t in enumerate(vocab_terms)], "term string, df long")
+    words = spark.createDataFrame([("lucen",), ("rocky",), ("zzzz",)], "word string")
+    got = {(r.word, r.suggestion, r.distance) for r in suggest.term_candidates(vocab, words).collect()}
+    want = {(w, t, levenshtein(w, t)) for w in ["lucen", "rocky", "zzzz"] for t in vocab_terms
+            if len(w) >= 4 and len(t) >= 4 and t[0] == w[0] and 1 <= levenshtein(w, t) <= 2}
+    assert got == want
+
+
+def test_prefix_completion_within_context(spark):
+    from lumenflow.operators import suggest
+    entries = spark.createDataFrame([("1", "star wars", ["movies"], 5), ("2", "starbucks", ["coffee"], 9),
+                                     ("3", "Stark", ["movies", "coffee"], None), ("4", "sta", [], 1)],
+                                    "id string, input string, contexts array<string>, weight long")
+    requests = spark.createDataFrame([("sta", "coffee"), ("sta", None), ("", "movies"), ("star w", None)],
+                                     "prefix string, context string")
+    out = {}
+    for r in suggest.complete_prefix(entries, requests, 5).collect():
+        out.setdefault((r.prefix, r.context), []).append((r.rank, r.id))
+    assert [i for _, i in sorted(out[("sta", "coffee")])] == ["2", "3"]
+    assert [i for _, i in sorted(out[("sta", None)])] == ["2", "1", "4", "3"]
+    assert [i for _, i in sorted(out[("", "movies")])] == ["1", "3"]
+    assert [i for _, i in sorted(out[("star w", None)])] == ["1"]
