@@ -33,10 +33,23 @@ def apply_profile_changes_with_snapshot(spark: SparkSession, data_dir: str) -> t
 
 
 def apply_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    outcomes, _ = changes.apply_changes(docs(spark, data_dir), change_log(spark, data_dir))
+    """One outcome per change; the new snapshot is written to a new folder alongside."""
+    outcomes, _ = apply_profile_changes_with_snapshot(spark, data_dir)
     return outcomes
 
 
+def apply_profile_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the change log read as a stream, batch by batch; return the final snapshot."""
+    from lumenflow.sources.tables import table_path
+    from lumenflow.streaming import jobs
+    root = fresh_dir(spark, "profile_feed")
+    initial = f"{root}/initial"
+    docs(spark, data_dir).write.parquet(initial)
+    feed = jobs.table_stream(spark, table_path(data_dir, "profile_changes"))
+    jobs.apply_change_feed(feed, initial, root, f"{root}/checkpoint", changes.apply_changes)
+    return jobs.current_snapshot(spark, root, initial)
+
+
 def profile_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per requested id (the distinct ids of the change log), found or not."""
     wanted = change_log(spark, data_dir).select("doc_id").distinct()

@@ -237,3 +237,47 @@ def interval_join_stream(left: DataFrame, right: DataFrame, left_key: str, right
                   f"AND {rt} <= {lt} + INTERVAL {upper_ms} MILLISECONDS")
     pairs = lw.join(rw, cond, "inner").drop(lt, rt)
     run_available(pairs.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+
+
+# ------------------------------------------------------------ change feed
+
+def apply_change_feed(changes_stream: DataFrame, initial_snapshot: str, root: str, checkpoint: str,
+                      apply: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]) -> None:
+    """Apply change batches from a stream to a keyed snapshot, idempotently by batch id.
+
+    Batch ``n`` reads the snapshot committed by the newest earlier batch (or
+    ``initial_snapshot``), applies its changes with ``apply(snapshot,
+    changes) -> (outcomes, new snapshot)`` and commits the new snapshot and
+    the outcomes under ``batch_id=n``. A replayed batch reads the same
+    earlier snapshot and replaces its own output, so it is applied once.
+    """
+    spark = changes_stream.sparkSession
+    snapshots, outcomes = f"{root}/snapshots", f"{root}/outcomes"
+
+    def previous(batch_id: int) -> str:
+        fs, p, jvm = _fs(spark, snapshots)
+        best = -1
+        if fs.exists(p):
+            for st in fs.listStatus(p):
+                name = st.getPath().getName()
+                if name.startswith("batch_id="):
+                    n = int(name.split("=", 1)[1])
+                    if best < n < batch_id:
+                        best = n
+        return initial_snapshot if best < 0 else f"{snapshots}/batch_id={best}"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        base = spark.read.parquet(previous(batch_id))
+        out, new = apply(base, batch)
+        commit_batch(new, snapshots, batch_id)
+        commit_batch(out, outcomes, batch_id)
+
+    run_available(changes_stream.writeStream.foreachBatch(run), checkpoint)
+
+
+def current_snapshot(spark: SparkSession, root: str, initial_snapshot: str) -> DataFrame:
+    """The snapshot committed by the newest batch of a change feed."""
+    fs, p, _ = _fs(spark, f"{root}/snapshots")
+    ids = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p)
+           if s.getPath().getName().startswith("batch_id=")] if fs.exists(p) else []
+    return spark.read.parquet(f"{root}/snapshots/batch_id={max(ids)}" if ids else initial_snapshot)

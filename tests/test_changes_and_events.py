@@ -91,3 +91,51 @@ def test_cogroup_keeps_one_sided_keys(spark):
     right = spark.createDataFrame([(3, "9")], "k int, w string")
     out = {r.k: (r.left, r.right) for r in joins.cogroup_lists(left, right, "k", "v", "w").collect()}
     assert out == {1: (["2"], []), 3: (["4", "6"], ["9"])}
+
+
+def test_profile_changes_equal_sequential_replay(spark, sf001):
+    from lumenflow.plans import profiles
+    docs = {r.doc_id: r.asDict() for r in profiles.docs(spark, sf001).collect()}
+    log = sorted((r.asDict() for r in profiles.change_log(spark, sf001).collect()), key=lambda r: r["seq"])
+    fields = ["username", "age", "address", "hobbies", "email"]
+    state = {k: dict(v) for k, v in docs.items()}
+    last_version = {k: v["version"] for k, v in docs.items()}
+    want = {}
+    for ch in log:
+        i, op, cur = ch["doc_id"], ch["op"], state.get(ch["doc_id"])
+        v = last_version.get(i, 0)
+        if op == "index":
+            want[ch["seq"]] = ("updated" if cur else "created", 200 if cur else 201, v + 1)
+            state[i] = {"doc_id": i, "version": v + 1, **{f: ch[f] for f in fields}}
+        elif op == "create":
+            if cur:
+                want[ch["seq"]] = ("conflict", 409, v)
+                continue
+            want[ch["seq"]] = ("created", 201, v + 1)
+            state[i] = {"doc_id": i, "version": v + 1, **{f: ch[f] for f in fields}}
+        elif op == "update":
+            if not cur:
+                want[ch["seq"]] = ("not_found", 404, None)
+                continue
+            new = dict(cur)
+            for f in ch["fields"] or []:
+                if f in fields:
+                    new[f] = ch[f]
+            if all(new[f] == cur[f] for f in fields):
+                want[ch["seq"]] = ("noop", 200, v)
+                continue
+            new["version"] = v + 1
+            state[i] = new
+            want[ch["seq"]] = ("updated", 200, v + 1)
+        elif op == "delete":
+            if not cur:
+                want[ch["seq"]] = ("not_found", 404, None)
+                continue
+            state.pop(i)
+            want[ch["seq"]] = ("deleted", 200, v + 1)
+        else:
+            want[ch["seq"]] = ("invalid", 400, v if cur else None)
+            continue
+        last_version[i] = want[ch["seq"]][2] if want[ch["seq"]][2] is not None else v
+    got = {r.seq: (r.result, r.status, r.version) for r in profiles.apply_profile_changes(spark, sf001).collect()}
+    assert got == want

@@ -83,3 +83,24 @@ def test_dedupe_stream_processes_each_message_once(spark, sf001):
     assert sorted(r.message_id for r in streamed.collect()) == sorted(r.message_id for r in batch.collect())
     content = ["message_id", "order_id", "amount", "ts"]
     assert sorted(streamed.select(*content).collect()) == sorted(batch.select(*content).collect())
+
+
+def test_change_feed_equals_one_batch_and_replays_idempotently(spark):
+    from lumenflow.operators import changes
+    root = fresh_dir(spark, "test_feed")
+    snap = spark.createDataFrame([("1", 1, "ann", 30)], "doc_id string, version long, username string, age long")
+    snap.write.parquet(f"{root}/initial")
+    schema = "seq long, op string, doc_id string, username string, age long, fields array<string>"
+    first = [(1, "update", "1", None, 31, ["age"]), (2, "create", "2", "bob", 5, None)]
+    second = [(3, "delete", "1", None, None, None), (4, "index", "1", "cy", 7, None), (5, "update", "2", "b", None, ["username"])]
+    src = f"{root}/changes"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(src)
+    jobs.apply_change_feed(jobs.table_stream(spark, src), f"{root}/initial", f"{root}/feed", f"{root}/ck",
+                           changes.apply_changes)
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(src)
+    for _ in range(2):
+        jobs.apply_change_feed(jobs.table_stream(spark, src), f"{root}/initial", f"{root}/feed", f"{root}/ck",
+                               changes.apply_changes)
+    fed = jobs.current_snapshot(spark, f"{root}/feed", f"{root}/initial")
+    _, once = changes.apply_changes(snap, spark.createDataFrame(first + second, schema))
+    assert sorted(fed.collect()) == sorted(once.select(*fed.columns).collect())
