@@ -150,3 +150,19 @@ def order_click_interval_join(spark: SparkSession, data_dir: str, delay: str = "
                               delay, f"{root}/out", f"{root}/checkpoint")
     pairs = spark.read.parquet(f"{root}/out")
     return pairs.dropDuplicates().select("order_id", "user_id", "order_ts", "view_id", "url", "view_ts")
+
+
+def login_fail_triples_stream(spark: SparkSession, data_dir: str, delay: str = "3 seconds") -> DataFrame:
+    """Failure triples detected from the login stream with a 3-second watermark.
+
+    Events are released per user in event-time order once the watermark has
+    passed them. Rows later than the watermark are dropped, and the events
+    the final watermark has not yet passed wait in state for the next run,
+    so this is the live form, not a replacement for the batch job.
+    """
+    from lumenflow.streaming import state
+    root = fresh_dir(spark, "login_triples")
+    alerts = state.failure_runs_stream(jobs.table_stream(spark, table_path(data_dir, "login_events")), delay)
+    jobs.run_available(alerts.writeStream.format("parquet").option("path", f"{root}/out").outputMode("append"),
+                       f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/out")

@@ -104,3 +104,31 @@ def test_change_feed_equals_one_batch_and_replays_idempotently(spark):
     fed = jobs.current_snapshot(spark, f"{root}/feed", f"{root}/initial")
     _, once = changes.apply_changes(snap, spark.createDataFrame(first + second, schema))
     assert sorted(fed.collect()) == sorted(once.select(*fed.columns).collect())
+
+
+def test_failure_runs_stream_orders_by_event_time(spark):
+    from lumenflow.streaming import state
+    root = fresh_dir(spark, "test_login_stream")
+    src = f"{root}/src"
+    schema = "user_id string, ip string, event_type string, ts_ms long, received_ms long"
+    # made-up login attempts: user_2's success at 6 s arrives after its later failures
+    first = [("user_1", "ip1", "fail", 2000, 2000), ("user_1", "ip1", "fail", 3000, 3000),
+             ("user_2", "ip2", "fail", 4000, 4000), ("user_1", "ip1", "fail", 5000, 5000),
+             ("user_2", "ip2", "fail", 7000, 7000), ("user_2", "ip2", "fail", 8000, 8000)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(src)
+    out_dir, ck = f"{root}/out", f"{root}/ck"
+
+    def run():
+        alerts = state.failure_runs_stream(jobs.table_stream(spark, src), "3 seconds")
+        jobs.run_available(alerts.writeStream.format("parquet").option("path", out_dir).outputMode("append"), ck)
+
+    run()
+    spark.createDataFrame([("user_2", "ip2", "success", 6000, 9000)], schema).coalesce(1).write.mode("append").parquet(src)
+    run()
+    # a later event for each user moves the watermark past every earlier attempt
+    spark.createDataFrame([("user_1", "ip1", "success", 60000, 60000), ("user_2", "ip2", "success", 60000, 60000)],
+                          schema).coalesce(1).write.mode("append").parquet(src)
+    run()
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(out_dir).collect())
+    assert got == [("user_1", 2000, 3000, 5000, "ip1")]
