@@ -27,7 +27,7 @@ def raw_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- ingest
 
-def typed_catalog_of(raw: DataFrame) -> DataFrame:
+def typed_catalog_of(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """Typed documents from raw export rows; identical repeated rows count once."""
     content = F.trim(F.col("content"))
     dated = content.rlike(r"\(\d{4}\)$")
@@ -35,7 +35,8 @@ def typed_catalog_of(raw: DataFrame) -> DataFrame:
     title = F.when(dated, F.trim(F.regexp_replace(content, r"\(\d{4}\)$", ""))).otherwise(content)
     genre = F.when(F.col("genres") == NO_GENRES, F.array().cast("array<string>")).otherwise(
         F.split(F.col("genres"), r"\|", -1))
-    return raw.distinct().select(
+    rows = raw.distinct() if distinct else raw
+    return rows.select(
         ID, title.alias("title"), year.alias("year"), genre.alias("genre"),
         coerce.to_long(F.col("votes")).alias("votes"),
         coerce.to_boolean(F.col("available")).alias("available"), "description")
@@ -46,13 +47,17 @@ def typed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed document per movie id; if rows share an id, the greatest content wins."""
+    """One typed document per movie id; if rows share an id, the greatest content wins.
+
+    The result stays hash-partitioned by movie id, so per-document windows
+    over it (token positions and offsets) need no further shuffle.
+    """
     raw = raw_catalog(spark, data_dir)
     cols = raw.columns
     one = (raw.groupBy(ID).agg(F.max(F.struct("content", *[c for c in cols if c not in (ID, "content")]))
                                .alias("_r"))
            .select(ID, *[F.col(f"_r.{c}").alias(c) for c in cols if c != ID]))
-    return typed_catalog_of(one.select(*cols))
+    return typed_catalog_of(one.select(*cols), distinct=False)
 
 
 def ingest_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +212,14 @@ GENRE_TERMS_LOOKUP_SQL = ("WITH t AS (" + INGEST_MOVIE_CATALOG_SQL + "), "
 # -------------------------------------------------------- tokens, postings
 
 def catalog_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = catalog_documents(spark, data_dir)
+    """Standard tokens of the title and description of every catalog document.
+
+    Tokenizing is CPU-bound per document, so the documents are spread over
+    the cluster's cores by id first (a shuffle of the documents, not of their
+    tokens); adaptive execution would otherwise pack a small catalog into one
+    task.
+    """
+    docs = catalog_documents(spark, data_dir).repartition(spark.sparkContext.defaultParallelism, ID)
     return text.tokenize_standard(text.fields_long(docs, ID, SEARCH_FIELDS), ID)
 
 
