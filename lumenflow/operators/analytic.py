@@ -136,28 +136,39 @@ _PERIODIC_SCHEMA = T.StructType([T.StructField("user_name", T.StringType()),
                                  T.StructField("cnt", T.LongType())])
 
 
-def _periodic_fires(pdf: pd.DataFrame, key: str, ts: str, period_ms: int) -> pd.DataFrame:
-    times = pdf[ts].sort_values().to_numpy()
-    rows, i, n = [], 0, len(times)
-    while i < n:
-        fire = times[i] + period_ms
-        # all views at or before the firing time are counted by it
-        j = int(times.searchsorted(fire, side="right"))
-        rows.append((pdf[key].iloc[0], int(fire), j))
-        i = j
-    return pd.DataFrame(rows, columns=["user_name", "fire_ms", "cnt"])
-
-
 def periodic_count(df: DataFrame, key: str, ts: str, period_ms: int = 10_000) -> DataFrame:
     """Per key, a timer armed by a record ``period_ms`` after it (if none is pending).
 
     Each firing reports the key's cumulative record count at that instant;
     the count never resets. Arming depends on the previous firing, so each
-    key's times are walked in order in an Arrow-batched pandas function; the
-    input is first reduced to one timestamp column per key.
+    key's times are walked in order: rows are reduced to (key, time),
+    partitioned by key and sorted within partitions, and one Arrow-batched
+    pass per partition walks them, keeping only the pending firing and the
+    count (constant memory, however many records a key has).
     """
-    slim = df.select(F.col(key).alias("user_name"), F.col(ts))
-    out = slim.groupBy("user_name").applyInPandas(
-        lambda pdf: _periodic_fires(pdf, "user_name", ts, period_ms), _PERIODIC_SCHEMA)
+    slim = (df.select(F.col(key).cast("string").alias("user_name"), F.col(ts).cast("long").alias("_t"))
+            .repartition("user_name").sortWithinPartitions("user_name", "_t"))
+
+    def run(batches):
+        current, pending, count = None, None, 0
+        for pdf in batches:
+            out = []
+            for k, t in zip(pdf["user_name"].tolist(), pdf["_t"].tolist()):
+                if k != current:
+                    if current is not None:
+                        out.append((current, pending, count))
+                    current, pending, count = k, None, 0
+                if pending is not None and t > pending:
+                    out.append((current, pending, count))
+                    pending = None
+                if pending is None:
+                    pending = t + period_ms
+                count += 1
+            if out:
+                yield pd.DataFrame(out, columns=_PERIODIC_SCHEMA.fieldNames())
+        if current is not None:
+            yield pd.DataFrame([(current, pending, count)], columns=_PERIODIC_SCHEMA.fieldNames())
+
+    out = slim.mapInPandas(run, _PERIODIC_SCHEMA)
     return out.select(F.col("user_name").alias(key), F.timestamp_millis("fire_ms").alias("fire_time"),
-                      "cnt")
+                      F.col("cnt").cast("long"))

@@ -37,50 +37,49 @@ def _clean(v):
     return v
 
 
-def _apply_one(doc: dict | None, changes: list[dict], id_col: str, value_cols: Sequence[str]):
-    exists = doc is not None
-    version = int(doc["version"]) if exists else 0
-    values = {c: doc.get(c) for c in value_cols} if exists else {c: None for c in value_cols}
-    outcomes = []
-    for ch in changes:
+class _Document:
+    """The state of one id while its changes are applied in order."""
+
+    def __init__(self, doc: dict | None, value_cols: Sequence[str]):
+        self.value_cols = list(value_cols)
+        self.exists = doc is not None
+        self.version = int(doc["version"]) if self.exists else 0
+        self.values = {c: doc.get(c) for c in value_cols} if self.exists else {c: None for c in value_cols}
+
+    def apply(self, ch: dict) -> tuple[str, int, int | None]:
+        """Apply one change; return (result, status, version after it)."""
         op = ch["op"]
         if op == "index":
-            result, status = ("updated", 200) if exists else ("created", 201)
-            exists, version = True, version + 1
-            values = {c: ch.get(c) for c in value_cols}
-            out_version = version
-        elif op == "create":
-            if exists:
-                result, status, out_version = "conflict", 409, version
-            else:
-                exists, version = True, version + 1
-                values = {c: ch.get(c) for c in value_cols}
-                result, status, out_version = "created", 201, version
-        elif op == "update":
-            if not exists:
-                result, status, out_version = "not_found", 404, None
-            else:
-                named = [f for f in (ch.get("fields") or []) if f in values]
-                new = dict(values)
-                for f in named:
+            result = ("updated", 200) if self.exists else ("created", 201)
+            self.exists, self.version = True, self.version + 1
+            self.values = {c: ch.get(c) for c in self.value_cols}
+            return (*result, self.version)
+        if op == "create":
+            if self.exists:
+                return "conflict", 409, self.version
+            self.exists, self.version = True, self.version + 1
+            self.values = {c: ch.get(c) for c in self.value_cols}
+            return "created", 201, self.version
+        if op == "update":
+            if not self.exists:
+                return "not_found", 404, None
+            new = dict(self.values)
+            for f in ch.get("fields") or []:
+                if f in new:
                     new[f] = ch.get(f)
-                if new == values:
-                    result, status, out_version = "noop", 200, version
-                else:
-                    values, version = new, version + 1
-                    result, status, out_version = "updated", 200, version
-        elif op == "delete":
-            if exists:
-                exists, version = False, version + 1
-                result, status, out_version = "deleted", 200, version
-            else:
-                result, status, out_version = "not_found", 404, None
-        else:
-            result, status, out_version = "invalid", 400, (version if exists else None)
-        outcomes.append({"seq": ch["seq"], "op": op, "result": result, "status": status,
-                         "version": out_version})
-    final = {id_col: None, "version": version, **values} if exists else None
-    return outcomes, final
+            if new == self.values:
+                return "noop", 200, self.version
+            self.values, self.version = new, self.version + 1
+            return "updated", 200, self.version
+        if op == "delete":
+            if not self.exists:
+                return "not_found", 404, None
+            self.exists, self.version = False, self.version + 1
+            return "deleted", 200, self.version
+        return "invalid", 400, (self.version if self.exists else None)
+
+    def final(self, id_col: str, key) -> dict | None:
+        return {id_col: key, "version": self.version, **self.values} if self.exists else None
 
 
 def apply_changes(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_id",
@@ -89,8 +88,9 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_id
 
     The touched documents and their changes are tagged, hash-partitioned by
     id and sorted by (id, snapshot row first, seq) within partitions; one
-    Arrow-batched pass per partition then walks each id's rows in order.
-    A hot id's changes are applied by one task, as their order requires.
+    Arrow-batched pass per partition then walks each id's rows in order,
+    holding only the current document. A hot id's changes are applied by
+    one task, as their order requires.
     """
     value_cols = [c for c in snapshot.columns if c not in (id_col, "version")]
     touched = changes.select(id_col).distinct()
@@ -113,38 +113,30 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_id
     out_schema = T.StructType(out_fields + list(snapshot.schema.fields))
     names = out_schema.fieldNames()
 
-    def flush(key, doc, pending, out):
-        if key is None:
-            return
-        outcomes, final = _apply_one(doc, pending, id_col, value_cols)
-        for o in outcomes:
-            out.append({"_kind": "outcome", seq: o["seq"], "op": o["op"], "result": o["result"],
-                        "status": o["status"], "out_version": o["version"], id_col: key})
-        if final is not None:
-            final[id_col] = key
-            out.append({"_kind": "doc", **final})
+    def frame(out):
+        f = pd.DataFrame(out, columns=names)
+        return f.astype(object).where(f.notna(), None)
 
     def run(batches):
-        key, doc, pending = None, None, []
+        key, state = None, None
         for pdf in batches:
             out = []
             for r in pdf.to_dict("records"):
                 r = {c: _clean(v) for c, v in r.items()}
                 if r[id_col] != key:
-                    flush(key, doc, pending, out)
-                    key, doc, pending = r[id_col], None, []
+                    if state is not None and state.final(id_col, key) is not None:
+                        out.append({"_kind": "doc", **state.final(id_col, key)})
+                    key, state = r[id_col], _Document(None, value_cols)
                 if r["_src"] == 0:
-                    doc = r
-                else:
-                    pending.append(r)
+                    state = _Document(r, value_cols)
+                    continue
+                result, status, version = state.apply(r)
+                out.append({"_kind": "outcome", seq: r[seq], "op": r["op"], "result": result,
+                            "status": status, "out_version": version, id_col: key})
             if out:
-                frame = pd.DataFrame(out, columns=names)
-                yield frame.astype(object).where(frame.notna(), None)
-        out = []
-        flush(key, doc, pending, out)
-        if out:
-            frame = pd.DataFrame(out, columns=names)
-            yield frame.astype(object).where(frame.notna(), None)
+                yield frame(out)
+        if state is not None and state.final(id_col, key) is not None:
+            yield frame([{"_kind": "doc", **state.final(id_col, key)}])
 
     applied = rows.mapInPandas(run, out_schema)
     outcomes = applied.where(F.col("_kind") == "outcome").select(

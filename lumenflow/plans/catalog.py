@@ -358,16 +358,16 @@ FROM movie_catalog
 
 # ------------------------------------------------------------- suggestions
 
-def description_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def description_vocabulary(spark: SparkSession, data_dir: str, postings: DataFrame | None = None) -> DataFrame:
     from lumenflow.operators import suggest
-    return suggest.vocabulary(postings_of(spark, data_dir), "description")
+    return suggest.vocabulary(postings if postings is not None else postings_of(spark, data_dir), "description")
 
 
 def term_suggestions_for(spark: SparkSession, data_dir: str, inputs: DataFrame, mode: str = "missing",
-                         size: int = 5) -> DataFrame:
+                         size: int = 5, postings: DataFrame | None = None) -> DataFrame:
     """Spelling suggestions from the description vocabulary for a table of input texts."""
     from lumenflow.operators import suggest
-    return suggest.suggest_terms(description_vocabulary(spark, data_dir), inputs, "text", mode, size)
+    return suggest.suggest_terms(description_vocabulary(spark, data_dir, postings), inputs, "text", mode, size)
 
 
 def phrase_suggestions_for(spark: SparkSession, data_dir: str, phrases: DataFrame, max_errors: int = 2,
@@ -394,6 +394,7 @@ def title_completion_for(spark: SparkSession, data_dir: str, requests: DataFrame
                       F.col("rank").cast("int"))
 
 
-def batch_search_for(spark: SparkSession, data_dir: str, queries: DataFrame) -> DataFrame:
+def batch_search_for(spark: SparkSession, data_dir: str, queries: DataFrame,
+                     postings: DataFrame | None = None) -> DataFrame:
     """Ranked hits of many match queries ``(query_id, field, text, size)`` at once."""
-    return search.batch_match(postings_of(spark, data_dir), ID, queries)
+    return search.batch_match(postings if postings is not None else postings_of(spark, data_dir), ID, queries)
