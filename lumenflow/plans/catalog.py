@@ -398,3 +398,79 @@ def batch_search_for(spark: SparkSession, data_dir: str, queries: DataFrame,
                      postings: DataFrame | None = None) -> DataFrame:
     """Ranked hits of many match queries ``(query_id, field, text, size)`` at once."""
     return search.batch_match(postings if postings is not None else postings_of(spark, data_dir), ID, queries)
+
+
+# Reference SQL for the token, postings and search jobs: the documents, the
+# standard tokens (positions only) and the postings, as DuckDB statements.
+CATALOG_POSTINGS_CTE = r"""
+WITH docs AS (
+  SELECT movie_id, CASE WHEN regexp_matches(trim(content), '\(\d{4}\)$') THEN trim(regexp_replace(trim(content), '\(\d{4}\)$', ''))
+                        ELSE trim(content) END AS title, description
+  FROM (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY content DESC, genres DESC, votes DESC,
+                                     available DESC, description DESC) AS rn FROM movie_catalog) WHERE rn = 1),
+fields AS (SELECT movie_id, 'title' AS field, title AS txt FROM docs UNION ALL
+           SELECT movie_id, 'description', description FROM docs),
+toks AS (SELECT movie_id, field, list_transform(regexp_extract_all(txt, '[\p{L}\p{N}_]+(?:[''’.][\p{L}\p{N}_]+)*'), x -> lower(x)) AS t FROM fields),
+tokens AS (SELECT movie_id, field, unnest(t) AS term, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS position FROM toks),
+per_doc AS (SELECT field, term, movie_id, CAST(count(*) AS INTEGER) AS tf, list_sort(list(position)) AS positions
+            FROM tokens GROUP BY ALL),
+lengths AS (SELECT movie_id, field, CAST(sum(tf) AS INTEGER) AS field_length FROM per_doc GROUP BY ALL),
+stats AS (SELECT field, count(*) AS doc_count, avg(field_length) AS avg_field_length FROM lengths GROUP BY field),
+dfs AS (SELECT field, term, count(*) AS df FROM per_doc GROUP BY ALL),
+postings AS (SELECT p.field, p.term, p.movie_id, p.tf, p.positions, l.field_length, d.df, s.doc_count, s.avg_field_length
+             FROM per_doc p JOIN lengths l USING (movie_id, field) JOIN dfs d USING (field, term) JOIN stats s USING (field)),
+scored AS (SELECT *, ln(1 + (doc_count - df + 0.5) / (df + 0.5)) AS idf,
+                  ln(1 + (doc_count - df + 0.5) / (df + 0.5)) * tf * 2.2
+                  / (tf + 1.2 * (0.25 + 0.75 * field_length / avg_field_length)) AS term_score FROM postings)
+""".replace("x -> lower(x)", "lambda x: lower(x)")
+
+CATALOG_POSTINGS_SQL = CATALOG_POSTINGS_CTE + """
+SELECT field, term, movie_id, tf, positions, field_length, df, doc_count, avg_field_length FROM postings
+"""
+
+MATCH_SEARCH_SQL = CATALOG_POSTINGS_CTE + """
+SELECT movie_id, score, CAST(row_number() OVER (ORDER BY score DESC, movie_id) AS INTEGER) AS rank FROM (
+  SELECT movie_id, sum(term_score) AS score FROM scored
+  WHERE field = 'description' AND term IN ('wuri', 'rariloha') GROUP BY movie_id)
+ORDER BY score DESC, movie_id LIMIT 10
+"""
+
+EXPLAIN_MATCH_SCORE_SQL = CATALOG_POSTINGS_CTE + """
+SELECT movie_id, term, tf, df, doc_count, field_length, avg_field_length, idf, term_score FROM scored
+WHERE field = 'description' AND term IN ('wuri', 'rariloha')
+"""
+
+FUZZY_SEARCH_SQL = CATALOG_POSTINGS_CTE + """
+SELECT movie_id, term AS matched_term, CAST(levenshtein(term, 'niyoku') AS INTEGER) AS distance FROM postings
+WHERE field = 'description' AND levenshtein(term, 'niyoku') <= 2
+"""
+
+PHRASE_SEARCH_SQL = CATALOG_POSTINGS_CTE + """
+SELECT a.movie_id, count(*) AS matches FROM tokens a JOIN tokens b
+  ON a.movie_id = b.movie_id AND a.field = b.field AND b.position = a.position + 1
+WHERE a.field = 'description' AND a.term = 'niyoqu' AND b.term = 'wuri' GROUP BY a.movie_id
+"""
+
+TITLE_PATTERN_FILTER_SQL = CATALOG_POSTINGS_CTE + """
+SELECT DISTINCT movie_id, term FROM tokens WHERE field = 'title' AND starts_with(term, 'ma')
+"""
+
+DIS_MAX_SEARCH_SQL = CATALOG_POSTINGS_CTE + """
+SELECT movie_id, max(s) AS score FROM (
+  SELECT movie_id, field, sum(term_score) AS s FROM scored WHERE term IN ('the', 'wuri') GROUP BY ALL)
+GROUP BY movie_id
+"""
+
+MULTI_FIELD_SEARCH_SQL = CATALOG_POSTINGS_CTE + """
+SELECT movie_id, score, CAST(row_number() OVER (ORDER BY score DESC, movie_id) AS INTEGER) AS rank FROM (
+  SELECT movie_id, max(s * CASE field WHEN 'title' THEN 2.0 ELSE 1.0 END) AS score FROM (
+    SELECT movie_id, field, sum(term_score) AS s FROM scored WHERE term IN ('the', 'wuri') GROUP BY ALL)
+  GROUP BY movie_id)
+ORDER BY score DESC, movie_id LIMIT 10
+"""
+
+BOOSTING_DEMOTE_SQL = CATALOG_POSTINGS_CTE + """
+SELECT p.movie_id, CASE WHEN n.movie_id IS NOT NULL THEN p.s * 0.5 ELSE p.s END AS score FROM
+  (SELECT movie_id, sum(term_score) AS s FROM scored WHERE field = 'description' AND term = 'wuri' GROUP BY 1) p
+  LEFT JOIN (SELECT DISTINCT movie_id FROM scored WHERE field = 'description' AND term = 'niyoqu') n USING (movie_id)
+"""
