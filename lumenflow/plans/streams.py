@@ -166,3 +166,25 @@ def login_fail_triples_stream(spark: SparkSession, data_dir: str, delay: str = "
     jobs.run_available(alerts.writeStream.format("parquet").option("path", f"{root}/out").outputMode("append"),
                        f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/out")
+
+
+def late_tolerant_url_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """URL window counts from the view stream with late corrections; too-late rows to a side table.
+
+    Each micro-batch commits its updated counts and its too-late rows; the
+    current counts are the newest committed version of each (url, window).
+    The watermark moves per micro-batch, so rows received in the same batch
+    share one watermark.
+    """
+    from lumenflow.streaming import state
+    root = fresh_dir(spark, "late_url_counts")
+    views = jobs.table_stream(spark, table_path(data_dir, "page_views"))
+    tagged = state.late_tolerant_counts_stream(views)
+    jobs.split_outputs(tagged, {
+        "counts": lambda b: b.where(F.col("kind") == "count").select("url", "window_start_ms", "cnt", "late_rows"),
+        "too_late": lambda b: b.where(F.col("kind") == "too_late").select(
+            "view_id", "user_name", "url", "ts_ms", "received_ms"),
+    }, root, f"{root}/checkpoint")
+    latest = jobs.latest_rows(spark, f"{root}/counts", ["url", "window_start_ms"])
+    return latest.select("url", F.timestamp_millis("window_start_ms").alias("window_start"),
+                         F.timestamp_millis(F.col("window_start_ms") + 10_000).alias("window_end"), "cnt", "late_rows")

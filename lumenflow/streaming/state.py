@@ -79,3 +79,76 @@ def failure_runs_stream(logins: DataFrame, delay: str = "3 seconds") -> DataFram
     return (events.select("user_id", "ip", "event_type", "ts_ms", "event_time").groupBy("user_id")
             .applyInPandasWithState(_failure_runs, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
+
+
+# ------------------------------------------------------ late-tolerant windows
+
+LATE_STATE_SCHEMA = T.StructType([
+    T.StructField("starts", T.ArrayType(T.LongType())), T.StructField("counts", T.ArrayType(T.LongType())),
+    T.StructField("late", T.ArrayType(T.LongType())),
+])
+
+LATE_OUTPUT_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("url", T.StringType()),
+    T.StructField("window_start_ms", T.LongType()), T.StructField("cnt", T.LongType()),
+    T.StructField("late_rows", T.LongType()), T.StructField("view_id", T.LongType()),
+    T.StructField("user_name", T.StringType()), T.StructField("ts_ms", T.LongType()),
+    T.StructField("received_ms", T.LongType()),
+])
+
+
+def _late_windows(size_ms: int, lateness_ms: int):
+    def run(key, pdfs, state: GroupState):
+        url = key[0]
+        if state.exists:
+            starts, counts, late = state.get
+            windows = {int(s): [int(c), int(l)] for s, c, l in zip(starts, counts, late)}
+        else:
+            windows = {}
+        watermark = state.getCurrentWatermarkMs()
+        # before any watermark exists every row is on time
+        has_mark = watermark > 0
+        touched, out = set(), []
+        for pdf in pdfs:
+            for r in pdf.itertuples(index=False):
+                start = int(r.ts_ms) - int(r.ts_ms) % size_ms
+                end = start + size_ms
+                if not has_mark or end > watermark:
+                    kind = 0
+                elif end + lateness_ms > watermark:
+                    kind = 1
+                else:
+                    out.append(("too_late", url, None, None, None, int(r.view_id), r.user_name, int(r.ts_ms),
+                                int(r.received_ms)))
+                    continue
+                w = windows.setdefault(start, [0, 0])
+                w[0] += 1
+                w[1] += kind
+                touched.add(start)
+        for start in sorted(touched):
+            c, l = windows[start]
+            out.append(("count", url, start, c, l, None, None, None, None))
+        if has_mark:
+            windows = {s: v for s, v in windows.items() if s + size_ms + lateness_ms > watermark}
+        state.update((list(windows), [v[0] for v in windows.values()], [v[1] for v in windows.values()]))
+        yield pd.DataFrame(out, columns=LATE_OUTPUT_SCHEMA.fieldNames())
+    return run
+
+
+def late_tolerant_counts_stream(views: DataFrame, delay: str = "2 seconds", size_ms: int = 10_000,
+                                lateness_ms: int = 60_000) -> DataFrame:
+    """Per url, window counts that accept rows up to ``lateness_ms`` past the watermark.
+
+    Output rows are tagged: 'count' rows carry the updated (url, window)
+    count and how many of its rows were accepted late, emitted whenever a
+    window changes; 'too_late' rows are input rows past the allowed
+    lateness, passed through unchanged for a side table. The watermark is
+    the stream's (max event time of earlier micro-batches minus ``delay``);
+    rows without a url move it but are not counted.
+    Without timeouts, a url's closed windows are pruned on its next row.
+    """
+    marked = (views.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
+              .where(F.col("url").isNotNull()))
+    return (marked.select("url", "view_id", "user_name", "ts_ms", "received_ms", "event_time").groupBy("url")
+            .applyInPandasWithState(_late_windows(size_ms, lateness_ms), LATE_OUTPUT_SCHEMA, LATE_STATE_SCHEMA,
+                                    "append", GroupStateTimeout.NoTimeout))

@@ -132,3 +132,33 @@ def test_failure_runs_stream_orders_by_event_time(spark):
     run()
     got = sorted(tuple(r) for r in spark.read.parquet(out_dir).collect())
     assert got == [("user_1", 2000, 3000, 5000, "ip1")]
+
+
+def test_late_tolerant_stream_equals_batch_when_batches_are_arrival_groups(spark):
+    from lumenflow.operators.late import late_window_counts
+    from lumenflow.streaming import state
+    root = fresh_dir(spark, "test_late")
+    src = f"{root}/src"
+    # made-up arrivals: each file is one arrival instant; later files carry late and too-late views
+    groups = [
+        [(1, "a", "/x", 100_000, 100_000), (2, "a", "/y", 101_000, 100_000)],
+        [(3, "b", "/x", 130_000, 130_500)],
+        [(4, "b", "/x", 105_000, 131_000), (5, "c", "/y", 60_000, 131_000)],
+        [(6, "c", "/x", 200_000, 200_000)],
+        [(7, "c", "/x", 131_000, 201_000), (8, None, "/x", 100_500, 201_000), (9, "d", None, 1_000, 201_000)],
+    ]
+    for g in groups:
+        write_part(spark, src, g)
+    tagged = state.late_tolerant_counts_stream(jobs.table_stream(spark, src, max_files_per_trigger=1))
+    jobs.split_outputs(tagged, {
+        "counts": lambda b: b.where(F.col("kind") == "count").select("url", "window_start_ms", "cnt", "late_rows"),
+        "too_late": lambda b: b.where(F.col("kind") == "too_late").select("view_id"),
+    }, f"{root}/out", f"{root}/ck")
+    got = {(r.url, r.window_start_ms): (r.cnt, r.late_rows)
+           for r in jobs.latest_rows(spark, f"{root}/out/counts", ["url", "window_start_ms"]).collect()}
+    views = spark.read.parquet(src)
+    counts, too_late = late_window_counts(views, "url", "ts_ms", "received_ms", 10_000, 2_000, 60_000)
+    want = {(r.url, int(r.window_start.timestamp() * 1000)): (r.cnt, r.late_rows) for r in counts.collect()}
+    assert got == want
+    side = sorted(r.view_id for r in jobs.committed_batches(spark, f"{root}/out/too_late").collect())
+    assert side == sorted(r.view_id for r in too_late.collect())
