@@ -188,3 +188,17 @@ def late_tolerant_url_counts_stream(spark: SparkSession, data_dir: str) -> DataF
     latest = jobs.latest_rows(spark, f"{root}/counts", ["url", "window_start_ms"])
     return latest.select("url", F.timestamp_millis("window_start_ms").alias("window_start"),
                          F.timestamp_millis(F.col("window_start_ms") + 10_000).alias("window_end"), "cnt", "late_rows")
+
+
+def keyed_user_profile_stream(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
+    """Per view, the user's previous view within an hour, running counts and first url, from keyed state.
+
+    Views are released per user once the watermark passes them; views the
+    final watermark has not passed wait in state for the next run.
+    """
+    from lumenflow.streaming import state
+    root = fresh_dir(spark, "keyed_profiles")
+    out = state.keyed_profiles_stream(jobs.table_stream(spark, table_path(data_dir, "page_views")), delay)
+    jobs.run_available(out.writeStream.format("parquet").option("path", f"{root}/out").outputMode("append"),
+                       f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/out")

@@ -7,7 +7,9 @@ event still lands in its place. Released events drive a small run detector
 that counts consecutive matching events and emits the end of each run of
 ``n`` (runs overlap: n + 1 matches in a row give two). The buffer holds
 only the events within the watermark delay, and the run state is two
-remembered events.
+remembered events. Each key's event-time timeout is its earliest pending
+event, so the key is woken (in a no-data batch if need be) as soon as the
+watermark passes it.
 """
 
 from __future__ import annotations
@@ -64,7 +66,7 @@ def _failure_runs(key, pdfs: Iterator[pd.DataFrame], state: GroupState, n: int =
     state.update((([r[0] for r in keep]), [r[1] for r in keep], [r[2] for r in keep], run,
                   [p[0] for p in prev], [p[1] for p in prev]))
     if keep:
-        state.setTimeoutTimestamp(max(r[0] for r in keep) + 1)
+        state.setTimeoutTimestamp(min(r[0] for r in keep))
     yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.fieldNames())
 
 
@@ -152,3 +154,75 @@ def late_tolerant_counts_stream(views: DataFrame, delay: str = "2 seconds", size
     return (marked.select("url", "view_id", "user_name", "ts_ms", "received_ms", "event_time").groupBy("url")
             .applyInPandasWithState(_late_windows(size_ms, lateness_ms), LATE_OUTPUT_SCHEMA, LATE_STATE_SCHEMA,
                                     "append", GroupStateTimeout.NoTimeout))
+
+
+# ---------------------------------------------------------- keyed profiles
+
+PROFILE_STATE_SCHEMA = T.StructType([
+    T.StructField("buf_id", T.ArrayType(T.LongType())), T.StructField("buf_ts", T.ArrayType(T.LongType())),
+    T.StructField("buf_url", T.ArrayType(T.StringType())),
+    T.StructField("prev_id", T.LongType()), T.StructField("prev_ts", T.LongType()),
+    T.StructField("views", T.LongType()), T.StructField("url_views", T.MapType(T.StringType(), T.LongType())),
+    T.StructField("null_url_views", T.LongType()), T.StructField("first_url", T.StringType()),
+    T.StructField("has_first", T.BooleanType()),
+])
+
+PROFILE_OUTPUT_SCHEMA = T.StructType([
+    T.StructField("view_id", T.LongType()), T.StructField("user_name", T.StringType()),
+    T.StructField("prev_view_id", T.LongType()), T.StructField("views_so_far", T.LongType()),
+    T.StructField("url_views_so_far", T.LongType()), T.StructField("first_url", T.StringType()),
+])
+
+
+def _profiles(ttl_ms: int):
+    def run(key, pdfs, state: GroupState):
+        user = key[0]
+        if state.exists:
+            (b_id, b_ts, b_url, prev_id, prev_ts, views, url_views, null_views, first_url, has_first) = state.get
+            buf = list(zip(b_id, b_ts, b_url))
+            url_views = dict(url_views or {})
+        else:
+            buf, prev_id, prev_ts, views, url_views, null_views, first_url, has_first = [], None, None, 0, {}, 0, None, False
+        for pdf in pdfs:
+            buf.extend(zip(pdf["view_id"].tolist(), pdf["ts_ms"].tolist(), pdf["url"].tolist()))
+        buf = [(int(i), int(t), None if u is None or u != u else u) for i, t, u in buf]
+        watermark = state.getCurrentWatermarkMs()
+        buf.sort(key=lambda r: (r[1], r[0]))
+        ready = [r for r in buf if r[1] <= watermark]
+        keep = [r for r in buf if r[1] > watermark]
+        out = []
+        for vid, ts, url in ready:
+            prev = prev_id if prev_ts is not None and ts - prev_ts <= ttl_ms else None
+            views += 1
+            if url is None:
+                null_views += 1
+                seen = null_views
+            else:
+                url_views[url] = url_views.get(url, 0) + 1
+                seen = url_views[url]
+            if not has_first:
+                first_url, has_first = url, True
+            out.append((vid, user, prev, views, seen, first_url))
+            prev_id, prev_ts = vid, ts
+        state.update(([r[0] for r in keep], [r[1] for r in keep], [r[2] for r in keep], prev_id, prev_ts, views,
+                      url_views, null_views, first_url, has_first))
+        if keep:
+            state.setTimeoutTimestamp(min(r[1] for r in keep))
+        yield pd.DataFrame(out, columns=PROFILE_OUTPUT_SCHEMA.fieldNames())
+    return run
+
+
+def keyed_profiles_stream(views: DataFrame, delay: str = "2 hours", ttl_ms: int = 3_600_000) -> DataFrame:
+    """Per view, the user's previous view within ``ttl_ms``, running counts and first url.
+
+    Views are de-duplicated by id within the watermark and released per user
+    in (event time, id) order once the watermark passes them. The state is
+    the pending views, the previous view (expiring after ``ttl_ms`` of event
+    time), the view count, a count per url and the first url.
+    """
+    events = (views.where(F.col("user_name").isNotNull())
+              .withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
+              .dropDuplicatesWithinWatermark(["view_id"]))
+    return (events.select("user_name", "view_id", "ts_ms", "url", "event_time").groupBy("user_name")
+            .applyInPandasWithState(_profiles(ttl_ms), PROFILE_OUTPUT_SCHEMA, PROFILE_STATE_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))

@@ -114,12 +114,13 @@ def test_failure_runs_stream_orders_by_event_time(spark):
     # made-up login attempts: user_2's success at 6 s arrives after its later failures
     first = [("user_1", "ip1", "fail", 2000, 2000), ("user_1", "ip1", "fail", 3000, 3000),
              ("user_2", "ip2", "fail", 4000, 4000), ("user_1", "ip1", "fail", 5000, 5000),
-             ("user_2", "ip2", "fail", 7000, 7000), ("user_2", "ip2", "fail", 8000, 8000)]
+             ("user_2", "ip2", "fail", 7000, 7000), ("user_2", "ip2", "fail", 8000, 8000),
+             ("user_2", "ip2", "fail", 9000, 9000)]
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(src)
     out_dir, ck = f"{root}/out", f"{root}/ck"
 
     def run():
-        alerts = state.failure_runs_stream(jobs.table_stream(spark, src), "3 seconds")
+        alerts = state.failure_runs_stream(jobs.table_stream(spark, src), "10 seconds")
         jobs.run_available(alerts.writeStream.format("parquet").option("path", out_dir).outputMode("append"), ck)
 
     run()
@@ -131,7 +132,7 @@ def test_failure_runs_stream_orders_by_event_time(spark):
     run()
     run()
     got = sorted(tuple(r) for r in spark.read.parquet(out_dir).collect())
-    assert got == [("user_1", 2000, 3000, 5000, "ip1")]
+    assert got == [("user_1", 2000, 3000, 5000, "ip1"), ("user_2", 7000, 8000, 9000, "ip2")]
 
 
 def test_late_tolerant_stream_equals_batch_when_batches_are_arrival_groups(spark):
@@ -162,3 +163,32 @@ def test_late_tolerant_stream_equals_batch_when_batches_are_arrival_groups(spark
     assert got == want
     side = sorted(r.view_id for r in jobs.committed_batches(spark, f"{root}/out/too_late").collect())
     assert side == sorted(r.view_id for r in too_late.collect())
+
+
+def test_keyed_profiles_stream_equals_batch_after_restarts(spark):
+    from lumenflow.operators import analytic
+    from lumenflow.streaming import state
+    root = fresh_dir(spark, "test_profiles")
+    src = f"{root}/src"
+    rnd = __import__("random").Random(5)
+    rows = [(i, rnd.choice(["a", "b", "hot", "hot"]), rnd.choice(["/x", "/y", None]),
+             1_000_000 + rnd.randint(0, 10_000_000), 0) for i in range(300)]
+    rows += rows[:20]
+    write_part(spark, src, rows[:150])
+    out, ck = f"{root}/out", f"{root}/ck"
+
+    def run():
+        s = state.keyed_profiles_stream(jobs.table_stream(spark, src), "3 hours")
+        jobs.run_available(s.writeStream.format("parquet").option("path", out).outputMode("append"), ck)
+
+    run()
+    write_part(spark, src, rows[150:])
+    run()
+    # made-up far-future views, one per user, move the watermark past every real view
+    write_part(spark, src, [(10_000 + i, u, "/end", 10 ** 12, 0) for i, u in enumerate(["a", "b", "hot"])])
+    run()
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).where("view_id < 10000").collect())
+    views = spark.createDataFrame(rows, SCHEMA).dropDuplicates(["view_id"])
+    want = sorted(tuple(r) for r in analytic.keyed_profile(views).collect())
+    assert got == want
