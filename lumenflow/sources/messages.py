@@ -110,3 +110,28 @@ def encode_frames(df: DataFrame, id_col: str, name_col: str) -> DataFrame:
     ident = F.unhex(F.lpad(F.hex(F.col(id_col).cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0"))
     length = F.unhex(F.lpad(F.hex(F.octet_length(name).cast("long")), 8, "0"))
     return df.select(F.concat(ident, length, name).alias("value"))
+
+
+def read_topic(spark, servers: str, topic: str | None = None, assign: str | None = None,
+               committed_only: bool = True, stream: bool = True) -> DataFrame:
+    """Read a Kafka topic from the earliest offset (needs the Kafka connector on the classpath).
+
+    ``assign`` takes a JSON partition assignment instead of a subscription;
+    ``committed_only`` reads only records of committed transactions.
+    """
+    reader = spark.readStream if stream else spark.read
+    reader = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("startingOffsets", "earliest")
+              .option("kafka.isolation.level", "read_committed" if committed_only else "read_uncommitted"))
+    reader = reader.option("assign", assign) if assign else reader.option("subscribe", topic)
+    return reader.load().select("topic", "partition", "offset", "key", "value", "timestamp")
+
+
+def write_topic(messages: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
+    """Publish ``key``/``value`` rows to a Kafka topic; streams need a checkpoint folder."""
+    rows = messages.select("key", "value")
+    if messages.isStreaming:
+        return (rows.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+                .option("topic", topic).option("checkpointLocation", checkpoint).start())
+    rows.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+    return None
