@@ -202,3 +202,17 @@ def keyed_user_profile_stream(spark: SparkSession, data_dir: str, delay: str = "
     jobs.run_available(out.writeStream.format("parquet").option("path", f"{root}/out").outputMode("append"),
                        f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/out")
+
+
+def order_pay_timeout_stream(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
+    """Each created order's first payment within 15 minutes, or a timeout, from the order stream.
+
+    A result is emitted once the watermark passes the order's deadline;
+    orders whose deadline the final watermark has not passed wait in state.
+    """
+    from lumenflow.streaming import state
+    root = fresh_dir(spark, "order_timeouts")
+    out = state.order_timeouts_stream(jobs.table_stream(spark, table_path(data_dir, "order_events")), delay)
+    jobs.run_available(out.writeStream.format("parquet").option("path", f"{root}/out").outputMode("append"),
+                       f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/out")

@@ -226,3 +226,65 @@ def keyed_profiles_stream(views: DataFrame, delay: str = "2 hours", ttl_ms: int
     return (events.select("user_name", "view_id", "ts_ms", "url", "event_time").groupBy("user_name")
             .applyInPandasWithState(_profiles(ttl_ms), PROFILE_OUTPUT_SCHEMA, PROFILE_STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
+
+
+# ------------------------------------------------------------ order timeouts
+
+TIMEOUT_STATE_SCHEMA = T.StructType([
+    T.StructField("create_ts", T.LongType()), T.StructField("user_id", T.StringType()),
+    T.StructField("pays", T.ArrayType(T.LongType())), T.StructField("last_ts", T.LongType()),
+])
+
+TIMEOUT_OUTPUT_SCHEMA = T.StructType([
+    T.StructField("order_id", T.StringType()), T.StructField("user_id", T.StringType()),
+    T.StructField("create_ts", T.LongType()), T.StructField("pay_ts", T.LongType()),
+    T.StructField("result", T.StringType()),
+])
+
+
+def _order_deadlines(within_ms: int):
+    def run(key, pdfs, state: GroupState):
+        order = key[0]
+        if state.exists:
+            create_ts, user, pays, last_ts = state.get
+            pays = list(pays or [])
+        else:
+            create_ts, user, pays, last_ts = None, None, [], None
+        for pdf in pdfs:
+            for ts, typ, uid in zip(pdf["ts_ms"].tolist(), pdf["event_type"].tolist(), pdf["user_id"].tolist()):
+                t = (typ or "").strip().lower()
+                ts = int(ts)
+                last_ts = ts if last_ts is None else max(last_ts, ts)
+                if t == "create" and (create_ts is None or (ts, uid) < (create_ts, user)):
+                    create_ts, user = ts, uid
+                elif t == "pay":
+                    pays.append(ts)
+        watermark = state.getCurrentWatermarkMs()
+        if create_ts is not None and watermark >= create_ts + within_ms:
+            in_time = [p for p in pays if create_ts <= p < create_ts + within_ms]
+            pay = min(in_time) if in_time else None
+            state.remove()
+            yield pd.DataFrame([(order, user, create_ts, pay, "paid" if pay is not None else "timeout")],
+                               columns=TIMEOUT_OUTPUT_SCHEMA.fieldNames())
+            return
+        if create_ts is None and last_ts is not None and watermark >= last_ts + within_ms:
+            # events of an order never created are dropped a deadline after the last of them
+            state.remove()
+        else:
+            state.update((create_ts, user, pays, last_ts))
+            state.setTimeoutTimestamp((create_ts if create_ts is not None else last_ts) + within_ms)
+        yield pd.DataFrame([], columns=TIMEOUT_OUTPUT_SCHEMA.fieldNames())
+    return run
+
+
+def order_timeouts_stream(orders: DataFrame, delay: str = "2 hours", within_ms: int = 900_000) -> DataFrame:
+    """Each created order's first payment within the limit, or a timeout, emitted once.
+
+    An order's result is emitted when the watermark passes its deadline
+    (creation time plus ``within_ms``, exclusive), so payments arriving out
+    of order until then still count; the order's state is then removed.
+    """
+    events = orders.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
+    return (events.select("order_id", "user_id", "event_type", "ts_ms", "event_time").groupBy("order_id")
+            .applyInPandasWithState(_order_deadlines(within_ms), TIMEOUT_OUTPUT_SCHEMA, TIMEOUT_STATE_SCHEMA,
+                                    "append", GroupStateTimeout.EventTimeTimeout))

@@ -192,3 +192,32 @@ def test_keyed_profiles_stream_equals_batch_after_restarts(spark):
     views = spark.createDataFrame(rows, SCHEMA).dropDuplicates(["view_id"])
     want = sorted(tuple(r) for r in analytic.keyed_profile(views).collect())
     assert got == want
+
+
+def test_order_timeouts_stream_emits_once_after_the_deadline(spark):
+    from lumenflow.streaming import state
+    root = fresh_dir(spark, "test_timeouts")
+    src = f"{root}/src"
+    schema = "user_id string, order_id string, event_type string, ts_ms long, received_ms long"
+    s = 1000
+    # made-up orders: order_1 paid within 15 minutes, order_2 never paid, order_3's pay arrives first
+    spark.createDataFrame([("u1", "order_1", "create", 1 * s, 0), ("u1", "order_1", "modify", 10 * s, 0),
+                           ("u2", "order_2", "create", 2 * s, 0), ("u3", "order_3", "pay", 1200 * s, 0)],
+                          schema).coalesce(1).write.parquet(src)
+    out, ck = f"{root}/out", f"{root}/ck"
+
+    def run():
+        q = state.order_timeouts_stream(jobs.table_stream(spark, src), "30 minutes")
+        jobs.run_available(q.writeStream.format("parquet").option("path", out).outputMode("append"), ck)
+
+    run()
+    spark.createDataFrame([("u1", "order_1", "pay", 60 * s, 0), ("u3", "order_3", "create", 600 * s, 0),
+                           ("u1", "order_1", "Pay", 70 * s, 0)], schema).coalesce(1).write.mode("append").parquet(src)
+    run()
+    # a made-up event far later moves the watermark past every deadline
+    spark.createDataFrame([("u9", "order_9", "modify", 100_000 * s, 0)], schema).coalesce(1).write.mode("append").parquet(src)
+    run()
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == [("order_1", "u1", 1 * s, 60 * s, "paid"), ("order_2", "u2", 2 * s, None, "timeout"),
+                   ("order_3", "u3", 600 * s, 1200 * s, "paid")]
