@@ -216,3 +216,16 @@ def order_pay_timeout_stream(spark: SparkSession, data_dir: str, delay: str = "2
     jobs.run_available(out.writeStream.format("parquet").option("path", f"{root}/out").outputMode("append"),
                        f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/out")
+
+
+def payment_reconciliation_stream(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
+    """Payment reconciliation from the notice stream: the newest reported result per order."""
+    from lumenflow.streaming import state
+    root = fresh_dir(spark, "reconciliation")
+    rows = state.reconciliation_stream(jobs.table_stream(spark, table_path(data_dir, "payment_events")), delay)
+    jobs.run_available(rows.writeStream.format("parquet").option("path", f"{root}/out").outputMode("append"),
+                       f"{root}/checkpoint")
+    reported = spark.read.parquet(f"{root}/out")
+    cols = ["app_ts", "third_party_ts", "third_party_status", "result"]
+    latest = reported.groupBy("order_id").agg(F.max_by(F.struct(*cols), "report_no").alias("_r"))
+    return latest.select("order_id", *[F.col(f"_r.{c}").alias(c) for c in cols])

@@ -288,3 +288,75 @@ def order_timeouts_stream(orders: DataFrame, delay: str = "2 hours", within_ms:
     return (events.select("order_id", "user_id", "event_type", "ts_ms", "event_time").groupBy("order_id")
             .applyInPandasWithState(_order_deadlines(within_ms), TIMEOUT_OUTPUT_SCHEMA, TIMEOUT_STATE_SCHEMA,
                                     "append", GroupStateTimeout.EventTimeTimeout))
+
+
+# ---------------------------------------------------------- reconciliation
+
+RECON_STATE_SCHEMA = T.StructType([
+    T.StructField("app_ts", T.LongType()), T.StructField("tp_ts", T.LongType()),
+    T.StructField("tp_status", T.StringType()), T.StructField("reported", T.StringType()),
+    T.StructField("reports", T.LongType()),
+])
+
+RECON_OUTPUT_SCHEMA = T.StructType([
+    T.StructField("order_id", T.StringType()), T.StructField("app_ts", T.LongType()),
+    T.StructField("third_party_ts", T.LongType()), T.StructField("third_party_status", T.StringType()),
+    T.StructField("result", T.StringType()), T.StructField("report_no", T.LongType()),
+])
+
+
+def _result(app_ts, tp_ts, wait_ms):
+    if app_ts is None:
+        return "missing_app"
+    if tp_ts is None:
+        return "missing_third_party"
+    return "matched" if abs(app_ts - tp_ts) <= wait_ms else "too_late"
+
+
+def _reconcile(wait_ms: int, horizon_ms: int):
+    def run(key, pdfs, state: GroupState):
+        order = key[0]
+        app_ts, tp_ts, tp_status, reported, reports = state.get if state.exists else (None, None, None, None, 0)
+        for pdf in pdfs:
+            for src, ts, st in zip(pdf["source"].tolist(), pdf["ts_ms"].tolist(), pdf["status"].tolist()):
+                ts, st = int(ts), (None if st is None or st != st else st)
+                if src == "app" and (app_ts is None or ts < app_ts):
+                    app_ts = ts
+                elif src == "third-party" and (tp_ts is None or (ts, st is not None, st or "") <
+                                               (tp_ts, tp_status is not None, tp_status or "")):
+                    tp_ts, tp_status = ts, st
+        if app_ts is None and tp_ts is None:
+            yield pd.DataFrame([], columns=RECON_OUTPUT_SCHEMA.fieldNames())
+            return
+        first = min(t for t in (app_ts, tp_ts) if t is not None)
+        watermark = state.getCurrentWatermarkMs()
+        out = []
+        if watermark >= first + wait_ms:
+            result = _result(app_ts, tp_ts, wait_ms)
+            if result != reported:
+                reports += 1
+                out.append((order, app_ts, tp_ts, tp_status, result, reports))
+                reported = result
+        if watermark >= first + horizon_ms:
+            state.remove()
+        else:
+            state.update((app_ts, tp_ts, tp_status, reported, reports))
+            state.setTimeoutTimestamp(first + (wait_ms if reported is None else horizon_ms))
+        yield pd.DataFrame(out, columns=RECON_OUTPUT_SCHEMA.fieldNames())
+    return run
+
+
+def reconciliation_stream(notices: DataFrame, delay: str = "2 hours", wait_ms: int = 5000,
+                          horizon_ms: int = 3_600_000) -> DataFrame:
+    """Payment notices matched per order, each result reported once its wait has passed.
+
+    An order is reported when the watermark passes its first notice plus
+    ``wait_ms``; if the other side turns up later (within ``horizon_ms``) a
+    corrected row follows with the next ``report_no``. The row with the
+    highest report number per order is its result.
+    """
+    events = (notices.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
+              .where(F.col("source").isin("app", "third-party")))
+    return (events.select("order_id", "source", "status", "ts_ms", "event_time").groupBy("order_id")
+            .applyInPandasWithState(_reconcile(wait_ms, horizon_ms), RECON_OUTPUT_SCHEMA, RECON_STATE_SCHEMA,
+                                    "append", GroupStateTimeout.EventTimeTimeout))

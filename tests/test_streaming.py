@@ -221,3 +221,34 @@ def test_order_timeouts_stream_emits_once_after_the_deadline(spark):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [("order_1", "u1", 1 * s, 60 * s, "paid"), ("order_2", "u2", 2 * s, None, "timeout"),
                    ("order_3", "u3", 600 * s, 1200 * s, "paid")]
+
+
+def test_reconciliation_stream_reports_after_the_wait_and_corrects(spark):
+    from lumenflow.streaming import state
+    root = fresh_dir(spark, "test_recon")
+    src = f"{root}/src"
+    schema = "order_id string, source string, status string, ts_ms long, received_ms long"
+    # made-up notices: order-1 matches, order-2 lacks a third-party side, order-3 lacks an app side,
+    # order-4's third-party notice comes 8 s after its app notice
+    spark.createDataFrame([("order-1", "app", None, 1000, 0), ("order-2", "app", None, 2000, 0),
+                           ("order-1", "third-party", "success", 3000, 0), ("order-3", "third-party", "fail", 4000, 0),
+                           ("order-4", "app", None, 5000, 0)], schema).coalesce(1).write.parquet(src)
+    out, ck = f"{root}/out", f"{root}/ck"
+
+    def run():
+        q = state.reconciliation_stream(jobs.table_stream(spark, src), "1 second")
+        jobs.run_available(q.writeStream.format("parquet").option("path", out).outputMode("append"), ck)
+
+    run()
+    spark.createDataFrame([("order-9", "app", None, 12_000, 0)], schema).coalesce(1).write.mode("append").parquet(src)
+    run()
+    spark.createDataFrame([("order-4", "third-party", "success", 13_000, 0), ("order-9", "app", None, 60_000, 0)],
+                          schema).coalesce(1).write.mode("append").parquet(src)
+    run()
+    run()
+    rows = spark.read.parquet(out)
+    latest = {r.order_id: r.result for r in rows.groupBy("order_id").agg(
+        F.max_by("result", "report_no").alias("result")).collect()}
+    assert latest == {"order-1": "matched", "order-2": "missing_third_party", "order-3": "missing_app",
+                      "order-4": "too_late", "order-9": "missing_third_party"}
+    assert rows.where("order_id = 'order-4'").count() == 2
