@@ -252,3 +252,21 @@ def test_reconciliation_stream_reports_after_the_wait_and_corrects(spark):
     assert latest == {"order-1": "matched", "order-2": "missing_third_party", "order-3": "missing_app",
                       "order-4": "too_late", "order-9": "missing_third_party"}
     assert rows.where("order_id = 'order-4'").count() == 2
+
+
+def _overlap_equal(stream_df, batch_df, key):
+    cols = stream_df.columns
+    b = batch_df.select(*cols)
+    on = stream_df.select(*key).distinct()
+    assert stream_df.count() > 0
+    assert sorted(stream_df.collect()) == sorted(b.join(on, key, "left_semi").collect())
+
+
+def test_stateful_streams_agree_with_batch_jobs_where_emitted(spark, sf001):
+    from lumenflow.plans import clickstream, events, streams
+    _overlap_equal(streams.payment_reconciliation_stream(spark, sf001), events.payment_reconciliation(spark, sf001),
+                   ["order_id"])
+    _overlap_equal(streams.order_pay_timeout_stream(spark, sf001), events.order_pay_timeout(spark, sf001),
+                   ["order_id"])
+    _overlap_equal(streams.keyed_user_profile_stream(spark, sf001), clickstream.keyed_user_profile(spark, sf001),
+                   ["view_id"])
