@@ -126,3 +126,65 @@ def fingerprint_groups(docs: DataFrame, id_col: str, field: str) -> DataFrame:
     return keyed.groupBy("fingerprint").agg(
         F.sort_array(F.collect_list(id_col)).alias(f"{id_col}s"),
         F.count(F.lit(1)).alias("cnt"))
+
+
+# Presets of the pattern tokenizer: how a field is split into tokens.
+PATTERN_PRESETS = {
+    "simple": r"\p{L}+",
+    "whitespace": r"\S+",
+    "pattern": r"[^\W_]+|_+",
+}
+
+
+def tokenize_pattern(docs: DataFrame, id_col: str, preset: str = "pattern", pattern: str | None = None,
+                     lowercase: bool = True) -> DataFrame:
+    """Tokens of ``(id, field, text)`` rows by a preset or a separator pattern, with positions.
+
+    'simple' keeps letter runs, 'whitespace' splits on white space,
+    'keyword' keeps the whole value as one token, 'pattern' splits on
+    ``pattern`` (default: runs of non-word characters). Simple and pattern
+    tokens are lower-cased unless ``lowercase`` is False.
+    """
+    text = F.col("text")
+    if preset == "keyword":
+        toks = F.array(text)
+    elif pattern is not None or preset == "pattern":
+        sep = pattern or r"\W+"
+        toks = F.filter(F.split(text, sep, -1), lambda t: t != "")
+    else:
+        toks = F.regexp_extract_all(text, F.lit(PATTERN_PRESETS[preset]), 0)
+    if lowercase and preset != "keyword" and preset != "whitespace":
+        toks = F.transform(toks, lambda t: F.lower(t))
+    return docs.select(id_col, "field", F.posexplode(toks).alias("position", "term")).select(
+        id_col, "field", "term", F.col("position").cast("int"))
+
+
+def strip_html(text):
+    """Character filter: drop tags and decode the common entities."""
+    no_tags = F.regexp_replace(F.regexp_replace(text, r"(?is)<(script|style)[^>]*>.*?</\1>", " "), r"<[^>]*>", " ")
+    out = no_tags
+    for entity, ch in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
+                       ("&amp;", "&")):
+        out = F.replace(out, F.lit(entity), F.lit(ch))
+    return out
+
+
+def analyze_corpus(docs: DataFrame, id_col: str, strip_tags: bool = True,
+                   stop_words: Sequence[str] = ENGLISH_STOP_WORDS, synonyms: DataFrame | None = None,
+                   max_synonyms: int = 100_000) -> DataFrame:
+    """Char filter, standard tokenizer, then lower-case, stop-word and synonym filters, in that order.
+
+    ``synonyms`` is a ``(term, synonym)`` table; each synonym is added at its
+    term's position. The table is broadcast after checking it has at most
+    ``max_synonyms`` rows, and joined normally beyond that.
+    """
+    if strip_tags:
+        docs = docs.withColumn("text", strip_html(F.col("text")))
+    toks = remove_stopwords(tokenize_standard(docs, id_col), stop_words)
+    if synonyms is None:
+        return toks
+    small = synonyms.limit(max_synonyms + 1).count() <= max_synonyms
+    syn = F.broadcast(synonyms) if small else synonyms
+    extra = toks.join(syn, "term").select(id_col, "field", F.col("synonym").alias("term"), "position",
+                                          "start_offset", "end_offset", F.lit("SYNONYM").alias("type"))
+    return toks.unionByName(extra)

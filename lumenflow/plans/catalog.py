@@ -474,3 +474,11 @@ SELECT p.movie_id, CASE WHEN n.movie_id IS NOT NULL THEN p.s * 0.5 ELSE p.s END
   (SELECT movie_id, sum(term_score) AS s FROM scored WHERE field = 'description' AND term = 'wuri' GROUP BY 1) p
   LEFT JOIN (SELECT DISTINCT movie_id FROM scored WHERE field = 'description' AND term = 'niyoqu') n USING (movie_id)
 """
+
+
+def page_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysed terms of raw web pages: tags stripped, standard tokens, English stop words dropped."""
+    pages = read_table(spark, data_dir, "pages").repartition(spark.sparkContext.defaultParallelism, "page_id")
+    docs = text.fields_long(pages, "page_id", ["html"])
+    return text.analyze_corpus(docs, "page_id").select("page_id", "term", "position", "start_offset",
+                                                       "end_offset", "type")

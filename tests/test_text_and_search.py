@@ -176,3 +176,57 @@ def test_prefix_completion_within_context(spark):
     assert [i for _, i in sorted(out[("sta", None)])] == ["2", "1", "4", "3"]
     assert [i for _, i in sorted(out[("", "movies")])] == ["1", "3"]
     assert [i for _, i in sorted(out[("star w", None)])] == ["1"]
+
+
+@pytest.mark.parametrize("preset,expected", [
+    ("simple", "the quick brown foxes jumped over the lazy dog s bone"),
+    ("pattern", "the 2 quick brown foxes jumped over the lazy dog s bone"),
+    ("whitespace", "The 2 QUICK Brown-Foxes jumped over the lazy dog's bone."),
+])
+def test_pattern_presets_match_recorded_terms(spark, preset, expected):
+    docs = spark.createDataFrame([("1", SENTENCE)], "id string, body string")
+    out = text.tokenize_pattern(text.fields_long(docs, "id", ["body"]), "id", preset).orderBy("position")
+    assert " ".join(r.term for r in out.collect()) == expected
+
+
+def test_keyword_and_custom_pattern(spark):
+    docs = spark.createDataFrame([("1", "John_Smith@foo-bar.com")], "id string, body string")
+    f = text.fields_long(docs, "id", ["body"])
+    kw = [r.term for r in text.tokenize_pattern(f, "id", "keyword").collect()]
+    assert kw == ["John_Smith@foo-bar.com"]
+    custom = [r.term for r in text.tokenize_pattern(f, "id", pattern=r"\W|_").orderBy("position").collect()]
+    assert custom == ["john", "smith", "foo", "bar", "com"]
+
+
+def test_stop_filter_keeps_position_gaps(spark):
+    docs = spark.createDataFrame([("1", SENTENCE)], "id string, body string")
+    toks = text.tokenize_pattern(text.fields_long(docs, "id", ["body"]), "id", "simple")
+    out = text.remove_stopwords(toks, ["the", "over"]).orderBy("position").collect()
+    assert [r.term for r in out] == ["quick", "brown", "foxes", "jumped", "lazy", "dog", "s", "bone"]
+    assert [r.position for r in out] == [1, 2, 3, 4, 7, 8, 9, 10]
+
+
+def test_analysis_chain_strips_html_and_adds_synonyms(spark):
+    # made-up page markup for the test
+    docs = spark.createDataFrame([("1", "<p>The <b>quick</b> fox &amp; the dog</p><script>x=1</script>")],
+                                 "id string, body string")
+    syn = spark.createDataFrame([("quick", "fast")], "term string, synonym string")
+    out = text.analyze_corpus(text.fields_long(docs, "id", ["body"]), "id", synonyms=syn)
+    got = sorted((r.position, r.term) for r in out.collect())
+    assert got == [(1, "fast"), (1, "quick"), (2, "fox"), (4, "dog")]
+
+
+def test_row_set_operations(spark):
+    from lumenflow.operators import relational
+    a = spark.createDataFrame([(w,) for w in ["coffee", "coffee", "panda", "monkey", "tea"]], "w string")
+    b = spark.createDataFrame([(w,) for w in ["coffee", "monkey", "kitty"]], "w string")
+    assert relational.union_all([a, b]).count() == 8
+    assert sorted(r.w for r in relational.intersect_rows(a, b).collect()) == ["coffee", "monkey"]
+    assert sorted(r.w for r in relational.subtract_rows(a, b).collect()) == ["panda", "tea"]
+    dup = spark.createDataFrame([(w,) for w in ["x", "x", None, "y"]], "w string")
+    assert sorted(str(r.w) for r in relational.subtract_rows(dup, spark.createDataFrame([("y",)], "w string")).collect()) == [
+        "None", "x", "x"]
+    left = spark.createDataFrame([(i, f"l{i}") for i in range(57)], "k int, v string")
+    right = spark.createDataFrame([(i, f"r{i}") for i in range(57)], "k int, v string")
+    z = relational.zip_rows(left, right.repartition(5), [F.col("k")], [F.col("k")])
+    assert sorted((r.v, r.right_v) for r in z.collect()) == sorted((f"l{i}", f"r{i}") for i in range(57))
