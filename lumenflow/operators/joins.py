@@ -16,7 +16,8 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str,
     """Per key on either side, the sorted value lists of both sides (empty when absent).
 
     Values are first counted per (key, value) so a hot key's repeats are
-    combined map-side; each list is then rebuilt with its repeats.
+    combined map-side; each list is then rebuilt with its repeats. Null
+    values are not listed, but their key still appears.
     """
     tagged = (left.select(key, F.col(left_value).alias("_v"), F.lit(0).alias("_side"))
               .unionByName(right.select(key, F.col(right_value).cast("string").alias("_v"),
@@ -24,7 +25,8 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str,
     counted = tagged.groupBy(key, "_side", "_v").agg(F.count(F.lit(1)).alias("_n"))
 
     def side(i):
-        pairs = F.sort_array(F.collect_list(F.when(F.col("_side") == i, F.struct("_v", "_n"))))
+        pairs = F.sort_array(F.collect_list(F.when((F.col("_side") == i) & F.col("_v").isNotNull(),
+                                                   F.struct("_v", "_n"))))
         return F.flatten(F.transform(pairs, lambda p: F.array_repeat(p["_v"], p["_n"].cast("int"))))
 
     return counted.groupBy(key).agg(side(0).alias(left_name), side(1).alias(right_name))

@@ -447,7 +447,7 @@ AND user_name NOT IN (SELECT user_id FROM order_events)
 
 def user_activity_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     from lumenflow.operators import joins
-    views = _named_views(spark, data_dir, need_url=True)
+    views = _named_views(spark, data_dir)
     orders = read_table(spark, data_dir, "order_events").select("user_id", "order_id").distinct()
     return joins.cogroup_lists(views.select(F.col("user_name").alias("user"), F.col("url")),
                                orders.select(F.col("user_id").alias("user"), F.col("order_id")),
