@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenflow.operators import aggregates
-from lumenflow.sources import files
 from lumenflow.sources.paths import fresh_dir
 from lumenflow.sources.tables import read_table
 

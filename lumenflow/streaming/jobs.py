@@ -7,7 +7,7 @@ in a checkpoint folder and writes to a sink that tolerates a restart:
   never see files of an unfinished batch;
 * ``foreachBatch`` sinks write each micro-batch to a folder named by its
   batch id through a staging folder and an atomic rename, so a batch
-  replayed after a failure replaces its own output instead of adding to it.
+  replayed after a failure finds its output committed and adds nothing.
 
 ``run_available`` drives a query over everything available now and stops,
 which is how a scheduled (or restarted) run consumes its input.
@@ -58,18 +58,21 @@ def _fs(spark: SparkSession, path: str):
 def commit_batch(batch: DataFrame, target: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch as ``target/batch_id=<id>`` atomically and idempotently.
 
-    The batch is written to a staging folder first and renamed into place; a
-    replay of the same batch id replaces the earlier attempt.
+    The batch is written to a staging folder of its own and renamed into
+    place. A batch id that is already committed is left as it is: a replay
+    of a batch reads the same input, so its first commit stands and nothing
+    is written twice. Nothing is ever deleted.
     """
+    import uuid
     spark = batch.sparkSession
-    staging = f"{target}/_staging/batch_id={batch_id}"
     final = f"{target}/batch_id={batch_id}"
-    batch.write.mode("overwrite").format(fmt).save(staging)
     fs, final_path, jvm = _fs(spark, final)
     if fs.exists(final_path):
-        fs.delete(final_path, True)
+        return
+    staging = f"{target}/_staging/batch_id={batch_id}-{uuid.uuid4().hex}"
+    batch.write.format(fmt).save(staging)
     fs.mkdirs(final_path.getParent())
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final_path):
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final_path) and not fs.exists(final_path):
         raise RuntimeError(f"could not commit batch {batch_id} to {final}")
 
 
@@ -140,7 +143,7 @@ def batched_delivery(stream: DataFrame, target: str, checkpoint: str, size: int
     """Deliver every row exactly once, in groups of at most ``size``, each micro-batch as a unit.
 
     A final short group is flushed with its micro-batch; a replayed batch
-    replaces its own committed folder, so groups are never repeated.
+    finds its folder committed, so groups are never repeated.
     """
     def deliver(batch: DataFrame, batch_id: int) -> None:
         commit_batch(with_delivery_groups(batch, batch_id, size), target, batch_id)

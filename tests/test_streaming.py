@@ -58,7 +58,7 @@ def test_batched_delivery_groups_of_at_most_ten(spark):
     assert out.groupBy("group_id").count().agg(F.max("count")).first()[0] <= 10
 
 
-def test_replayed_batch_replaces_its_output(spark):
+def test_replayed_batch_is_committed_once(spark):
     root = fresh_dir(spark, "test_commit")
     df = spark.createDataFrame([(1,), (2,)], "x int")
     jobs.commit_batch(df, f"{root}/t", 0)
