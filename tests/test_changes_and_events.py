@@ -11,6 +11,7 @@ CHANGE_SCHEMA = "seq long, op string, doc_id string, username string, age long,
 
 
 def test_recorded_change_sequence(spark):
+    # made-up profile documents and changes for the test
     snap = spark.createDataFrame([], DOC_SCHEMA)
     ch = spark.createDataFrame([
         (1, "index", "2", "ann", 30, None), (2, "delete", "2", None, None, None),

@@ -20,6 +20,7 @@ def java_hash(s: str) -> int:
 
 
 def test_string_hash_forms_agree(spark):
+    # made-up user names for the test
     names = ["hello", "", "Zoë", "crawler.bot", "日本語", "a\U0001F600b", "x" * 300]
     df = spark.createDataFrame([(n,) for n in names] + [(None,)], "s string")
     udfs.register_string_hash(spark)
@@ -83,6 +84,7 @@ def test_coercion_rules(spark):
 
 
 def test_format_checks(spark):
+    # made-up addresses for the test
     emails = ["a@b.co", "x.y+z@mail.example.net", "bad.at.example.com", "a@b", "@b.com", "a@@b.com", "", None]
     df = spark.createDataFrame([(e,) for e in emails], "email string")
     assert [r.ok for r in df.select(validate.is_email(F.col("email")).alias("ok")).collect()][:6] == [

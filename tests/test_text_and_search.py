@@ -123,6 +123,7 @@ def levenshtein(a, b):
 
 
 def test_fuzzy_matches_equal_brute_force(spark):
+    # made-up documents for the test
     rows = [("1", "quick quack quicker"), ("2", "quik brown"), ("3", "uqick"), ("4", "qu")]
     docs = spark.createDataFrame(rows, "id string, body string")
     p = text.build_postings(text.tokenize_standard(text.fields_long(docs, "id", ["body"]), "id"), "id")
