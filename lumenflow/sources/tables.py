@@ -27,3 +27,21 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def define_table(df: DataFrame, name: str, computed: dict | None = None) -> str:
+    """Register ``df`` (batch or stream) as a named view, with extra computed columns, for SQL."""
+    (df.withColumns(computed) if computed else df).createOrReplaceTempView(name)
+    return name
+
+
+def create_table_like(spark: SparkSession, name: str, like: DataFrame, location: str) -> str:
+    """Create an empty stored Parquet table at ``location`` with the schema of ``like``."""
+    spark.createDataFrame([], like.schema).write.parquet(location)
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    return name
+
+
+def insert_into(df: DataFrame, table: str) -> None:
+    """Append a query result to a stored table, matching columns by position."""
+    df.write.insertInto(table)

@@ -157,3 +157,18 @@ def test_pattern_filters(spark, kind, pattern, want):
     terms = spark.createDataFrame([("quick",), ("quack",), ("quickly",)], "term string")
     got = {r.term for r in terms.where(relational.pattern_match(F.col("term"), kind, pattern)).collect()}
     assert got == (want | ({"quickly"} if kind == "prefix" and want else set()))
+
+
+def test_define_table_and_insert_into(spark):
+    import uuid
+
+    from lumenflow.sources import tables
+    from lumenflow.sources.paths import fresh_dir
+    df = spark.createDataFrame([(1, 1000), (2, 2500)], "id long, ts_ms long")
+    view = tables.define_table(df, "clicks_" + uuid.uuid4().hex, {"ts": F.timestamp_millis("ts_ms")})
+    assert [r.n for r in spark.sql(f"SELECT count(*) AS n FROM {view} WHERE ts >= TIMESTAMP'1970-01-01 00:00:02'").collect()] == [1]
+    name = "sink_" + uuid.uuid4().hex
+    tables.create_table_like(spark, name, df, fresh_dir(spark, "sink_table"))
+    tables.insert_into(df, name)
+    tables.insert_into(df, name)
+    assert spark.table(name).count() == 4
