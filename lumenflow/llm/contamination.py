@@ -92,7 +92,7 @@ def _listed(keys: pa.Array, counts: np.ndarray, prints: pd.DataFrame | None) ->
     offsets = np.searchsorted(prints["text"].to_numpy(), np.arange(len(counts) + 1)).astype(np.int32)
     held = pa.StructArray.from_arrays(
         [pa.array(prints["print"], pa.int64()), pa.array(prints["span"], pa.int32()), pa.array(prints["at"], pa.int64()),
-         pa.array(prints["before"], pa.int32()), pa.array(prints["context"], pa.string())],
+         pa.array(prints["before"], pa.int32()), pa.array(prints["context"].tolist(), pa.string())],
         ["print", "span", "at", "before", "context"])
     return pa.RecordBatch.from_arrays(
         [keys, pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), held)], ["key", "n_words", "prints"])
