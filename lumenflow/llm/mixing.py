@@ -52,11 +52,15 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
         F.coalesce(F.create_map(*[F.lit(x) for pair in {**weights.get(level, {}), "": 1.0}.items() for x in pair])[
             F.coalesce(F.col(level).cast("string"), F.lit(""))], F.lit(1.0)).cast("double").alias(f"_weight{i + 1}")
         for i, level in enumerate(levels)])
-    budgets = tree.groupBy(paths[0]).agg((F.sum("tokens") * F.lit(float(share))).alias("budget"))
+    budgets = None
     for i in range(1, len(paths)):
         children = tree.groupBy(paths[i - 1], paths[i]).agg(
             F.first(f"_weight{i}").alias("weight"), (F.sum("tokens") * F.lit(float(epochs))).alias("holds"))
-        split = share_out(children.join(budgets, paths[i - 1]).withColumnsRenamed({paths[i - 1]: "parent", paths[i]: "node"}))
+        if budgets is None:
+            children = children.withColumn("budget", F.sum("holds").over(Window.partitionBy(paths[0])) * F.lit(share / epochs))
+        else:
+            children = children.join(budgets, paths[i - 1])
+        split = share_out(children.withColumnsRenamed({paths[i - 1]: "parent", paths[i]: "node"}))
         budgets = split.select(F.col("node").alias(paths[i]), F.col("part").alias("budget"))
     return budgets.withColumnRenamed(paths[-1], "leaf")
 
@@ -96,8 +100,9 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weights: dict[str, d
     cut = placed.join(last, ["leaf", "part"])
     running = Window.partitionBy("leaf").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     cut = cut.withColumn("done", F.col("before") + F.sum("tokens").over(running)).filter("done <= rest").groupBy("leaf").agg(F.max("place").alias("end"))
-    # Without a row that fits, the prefix ends before the part begins.
-    ends = last.join(cut, "leaf", "left").select("leaf", F.coalesce("end", F.shiftleft("part", 64 - PART_BITS) - 1).alias("end"))
+    # Without a row that fits, the prefix ends before the part begins; the first part has no place before it.
+    begin = F.shiftleft("part", 64 - PART_BITS)
+    ends = last.join(cut, "leaf", "left").select("leaf", F.coalesce("end", F.try_subtract(begin, F.lit(1)), begin).alias("end"))
     plan = stored(plan.join(ends, "leaf", "left").select(F.col("leaf").alias("_leaf"), F.col("whole").alias("_whole"), F.col("end").alias("_end")), "mixing")
 
     chosen = docs.select(F.struct("*").alias("doc"), *[level.alias(name) for name, level in zip(names, levels.values())],
