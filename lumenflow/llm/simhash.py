@@ -26,7 +26,7 @@ BITS, PARTS, WIDTH = 64, 4, 16
 # Fingerprints of one side compared at once; larger buckets are dealt into blocks.
 BLOCK = 1024
 # Comparisons held in a task's memory at once.
-PAIRS = 1 << 21
+PAIRS = 1 << 19
 # Visiting one more value costs about as much as comparing this many candidates.
 VISIT = 4
 

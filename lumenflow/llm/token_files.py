@@ -49,7 +49,7 @@ class Encoder:
     a split. A text's ids are then those of its words in order.
     """
 
-    REMEMBERED = 500_000
+    REMEMBERED = 250_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once; bounds the memory of a task's arrays.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
