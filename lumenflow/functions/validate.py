@@ -31,9 +31,9 @@ IPV6_PATTERN = ("^(?:"
                 f"|{_H}:(?::{_H}){{1,6}}"
                 f"|:(?:(?::{_H}){{1,7}}|:)"
                 f"|(?:{_H}:){{6}}{_V4}"
-                f"|(?:{_H}:){{0,5}}:{_V4}"
-                f"|::(?:{_H}:){{0,5}}{_V4}"
-                ")$")
+                f"|::(?:{_H}:){{0,5}}{_V4}|"
+                + "|".join(f"(?:{_H}:){{{n}}}:(?:{_H}:){{0,{5 - n}}}{_V4}" for n in range(1, 6))
+                + ")$")
 
 
 def is_email(col: Column) -> Column:

@@ -44,7 +44,7 @@ def every_nth_average(df: DataFrame, key: str, ts: str, tie: str, n: int = 5,
                              {"view_no": ("count", ts), "_sum": ("sum", "_v")})
     return (out.where(F.col("view_no") % n == 0)
             .select(key, F.col("view_no").cast("long").alias("view_no"),
-                    F.floor(F.col("_sum") / F.col("view_no")).cast("long").alias("avg_ts")))
+                    F.expr("(_sum - pmod(_sum, cast(view_no AS decimal(38,0)))) div view_no").alias("avg_ts")))
 
 
 def moving_average(df: DataFrame, key: str, ts: str, tie: str, value: str, preceding: int = 3,

@@ -11,7 +11,9 @@ Outcomes (result, status): index -> updated 200 / created 201; create ->
 conflict 409 / created 201; update -> not_found 404, noop 200 (nothing
 changed) or updated 200; delete -> deleted 200 / not_found 404; any other
 op -> invalid 400. Versions grow by one per effective change and continue
-across a delete and re-creation.
+across a delete and re-creation. For that to hold over several calls, give
+the snapshot a boolean column ``deleted``: deleted ids then stay as rows
+with their last version.
 """
 
 from __future__ import annotations
@@ -42,8 +44,8 @@ class _Document:
 
     def __init__(self, doc: dict | None, value_cols: Sequence[str]):
         self.value_cols = list(value_cols)
-        self.exists = doc is not None
-        self.version = int(doc["version"]) if self.exists else 0
+        self.exists = doc is not None and not doc.get("deleted")
+        self.version = int(doc["version"]) if doc is not None else 0
         self.values = {c: doc.get(c) for c in value_cols} if self.exists else {c: None for c in value_cols}
 
     def apply(self, ch: dict) -> tuple[str, int, int | None]:
@@ -78,8 +80,10 @@ class _Document:
             return "deleted", 200, self.version
         return "invalid", 400, (self.version if self.exists else None)
 
-    def final(self, id_col: str, key) -> dict | None:
-        return {id_col: key, "version": self.version, **self.values} if self.exists else None
+    def final(self, id_col: str, key, keep_deleted: bool) -> dict | None:
+        if self.exists:
+            return {id_col: key, "version": self.version, "deleted": False, **self.values}
+        return {id_col: key, "version": self.version, "deleted": True} if keep_deleted and self.version else None
 
 
 def apply_changes(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_id",
@@ -92,18 +96,20 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_id
     holding only the current document. A hot id's changes are applied by
     one task, as their order requires.
     """
-    value_cols = [c for c in snapshot.columns if c not in (id_col, "version")]
+    value_cols = [c for c in snapshot.columns if c not in (id_col, "version", "deleted")]
+    keep_deleted = "deleted" in snapshot.columns
     touched = changes.select(id_col).distinct()
     base = snapshot.join(touched, id_col, "left_semi")
     untouched = snapshot.join(touched, id_col, "left_anti")
 
     change_types = {f.name: f.dataType for f in changes.schema.fields}
-    docs_tagged = base.select(id_col, F.lit(0).alias("_src"), F.lit(None).cast("long").alias(seq),
+    docs_tagged = base.select(id_col, F.lit(0).alias("_src"), F.lit(0).cast("long").alias(seq),
                               F.lit(None).cast("string").alias("op"),
                               F.lit(None).cast(change_types["fields"]).alias("fields"),
-                              "version", *value_cols)
+                              F.col("version").cast("long"),
+                              (F.col("deleted") if keep_deleted else F.lit(False)).alias("deleted"), *value_cols)
     changes_tagged = changes.select(id_col, F.lit(1).alias("_src"), F.col(seq).cast("long"), "op", "fields",
-                                    F.lit(None).cast("long").alias("version"), *value_cols)
+                                    F.lit(0).cast("long").alias("version"), F.lit(False).alias("deleted"), *value_cols)
     rows = (docs_tagged.unionByName(changes_tagged).repartition(id_col)
             .sortWithinPartitions(id_col, "_src", seq))
 
@@ -114,8 +120,8 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_id
     names = out_schema.fieldNames()
 
     def frame(out):
-        f = pd.DataFrame(out, columns=names)
-        return f.astype(object).where(f.notna(), None)
+        f = pd.DataFrame(out, columns=names, dtype=object)
+        return f.where(f.notna(), None)
 
     def run(batches):
         key, state = None, None
@@ -124,8 +130,8 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_id
             for r in pdf.to_dict("records"):
                 r = {c: _clean(v) for c, v in r.items()}
                 if r[id_col] != key:
-                    if state is not None and state.final(id_col, key) is not None:
-                        out.append({"_kind": "doc", **state.final(id_col, key)})
+                    if state is not None and (last := state.final(id_col, key, keep_deleted)):
+                        out.append({"_kind": "doc", **last})
                     key, state = r[id_col], _Document(None, value_cols)
                 if r["_src"] == 0:
                     state = _Document(r, value_cols)
@@ -135,8 +141,8 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_id
                             "status": status, "out_version": version, id_col: key})
             if out:
                 yield frame(out)
-        if state is not None and state.final(id_col, key) is not None:
-            yield frame([{"_kind": "doc", **state.final(id_col, key)}])
+        if state is not None and (last := state.final(id_col, key, keep_deleted)):
+            yield frame([{"_kind": "doc", **last}])
 
     applied = rows.mapInPandas(run, out_schema)
     outcomes = applied.where(F.col("_kind") == "outcome").select(

@@ -276,7 +276,7 @@ def prefix_match(postings: DataFrame, id_col: str, field_name: str, text: str,
         return postings.sparkSession.createDataFrame([], f"{id_col} string")
     *head, last = terms
     expansions = prefix_expansions(postings, field_name, last, max_expansions)
-    if not expansions:
+    if not expansions and (mode != "bool_prefix" or not head):
         return postings.sparkSession.createDataFrame([], f"{id_col} string")
     in_field = postings.where(F.col("field") == field_name)
     if mode == "bool_prefix" or not head:
@@ -336,12 +336,16 @@ class BoolQuery:
                 s = c.scores(postings, id_col)
                 tagged.append(s.select(id_col, F.lit(kind).alias("_kind"), F.lit(i).alias("_i"),
                                        (F.col("score") * c.boost).alias("score")))
-        union = tagged[0]
-        for t in tagged[1:]:
-            union = union.unionByName(t)
         msm = self.minimum_should_match
         if msm is None:
             msm = 0 if (self.must or self.filter) else 1
+        if msm <= 0 and not (self.must or self.filter):
+            # Nothing has to match: every document qualifies unless a must_not clause meets it.
+            tagged.append(postings.select(id_col, F.lit("any").alias("_kind"), F.lit(0).alias("_i"),
+                                          F.lit(0.0).alias("score")).distinct())
+        union = tagged[0]
+        for t in tagged[1:]:
+            union = union.unionByName(t)
         per_doc = union.groupBy(id_col).agg(
             F.count_distinct(F.when(F.col("_kind") == "must", F.col("_i"))).alias("_must"),
             F.count_distinct(F.when(F.col("_kind") == "filter", F.col("_i"))).alias("_filter"),
@@ -377,17 +381,20 @@ _MODIFIERS = {
     "ln2p": lambda x: F.log(2 + x),
     "square": lambda x: x * x,
     "sqrt": lambda x: F.sqrt(x),
-    "reciprocal": lambda x: 1 / x,
+    "reciprocal": lambda x: F.try_divide(F.lit(1.0), x),
 }
 
 
 def field_value_score(base: DataFrame, values: DataFrame, id_col: str, value: str, factor: float = 1.0,
                       modifier: str = "log1p", missing: float = 0.0, max_boost: float | None = None,
                       boost_mode: str = "multiply") -> DataFrame:
-    """Rescore ``base`` by a numeric field: modifier(factor * value), capped, then combined."""
+    """Rescore ``base`` by a numeric field: modifier(factor * value), capped, then combined.
+
+    Where the modifier has no value (the reciprocal or logarithm of 0), it counts as 0.
+    """
     joined = base.join(values.select(id_col, value), id_col, "left")
     x = F.coalesce(F.col(value).cast("double"), F.lit(float(missing))) * factor
-    fv = _MODIFIERS[modifier](x)
+    fv = F.coalesce(_MODIFIERS[modifier](x), F.lit(0.0))
     if max_boost is not None:
         fv = F.least(fv, F.lit(float(max_boost)))
     s = F.col("score")

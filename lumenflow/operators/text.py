@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenflow.functions import porter
@@ -26,6 +26,11 @@ def fields_long(docs: DataFrame, id_col: str, fields: Sequence[str]) -> DataFram
     return docs.select(F.col(id_col), stacked.alias("_f")).select(id_col, "_f.field", "_f.text")
 
 
+def task_count(spark: SparkSession) -> int:
+    """Tasks for work that is slow per row: the configured shuffle partitions, and one per core at least."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def tokenize_standard(docs: DataFrame, id_col: str, max_length: int = MAX_TOKEN_LENGTH) -> DataFrame:
     """Standard tokens of ``(id, field, text)`` rows, with positions, offsets and types."""
     pairs = docs.select(

@@ -56,8 +56,7 @@ def weighted_average_expr(value: Column, weight: Column) -> Column:
     """sum(value * weight) div sum(weight), rounding toward zero; null for zero weight."""
     num = F.sum(value.cast("decimal(38,0)") * weight.cast("decimal(38,0)"))
     den = F.sum(weight.cast("decimal(38,0)"))
-    q = F.when(den != 0, num / den)
-    return F.when(q >= 0, F.floor(q)).otherwise(F.ceil(q)).cast("long")
+    return F.call_function("div", num, F.nullif(den, F.lit(0).cast("decimal(38,0)")))
 
 
 @F.pandas_udf(T.LongType())

@@ -219,7 +219,7 @@ def catalog_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens); adaptive execution would otherwise pack a small catalog into one
     task.
     """
-    docs = catalog_documents(spark, data_dir).repartition(spark.sparkContext.defaultParallelism, ID)
+    docs = catalog_documents(spark, data_dir).repartition(text.task_count(spark), ID)
     return text.tokenize_standard(text.fields_long(docs, ID, SEARCH_FIELDS), ID)
 
 
@@ -478,7 +478,7 @@ SELECT p.movie_id, CASE WHEN n.movie_id IS NOT NULL THEN p.s * 0.5 ELSE p.s END
 
 def page_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysed terms of raw web pages: tags stripped, standard tokens, English stop words dropped."""
-    pages = read_table(spark, data_dir, "pages").repartition(spark.sparkContext.defaultParallelism, "page_id")
+    pages = read_table(spark, data_dir, "pages").repartition(text.task_count(spark), "page_id")
     docs = text.fields_long(pages, "page_id", ["html"])
     return text.analyze_corpus(docs, "page_id").select("page_id", "term", "position", "start_offset",
                                                        "end_offset", "type")

@@ -277,13 +277,19 @@ UNION ALL SELECT 'payments_only', order_id FROM (SELECT order_id FROM payment_ev
 # ------------------------------------------------------------------ export
 
 def export_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write order events as CSV, JSON lines and text; return the JSON folder read back."""
+    """Write order events as CSV, JSON lines and text; return the JSON folder read back.
+
+    The CSV folder is read back, too; should it not hold as many rows, the job fails.
+    """
     ev = orders(spark, data_dir)
     root = fresh_dir(spark, "order_export")
     files.write_csv(ev, f"{root}/csv")
     files.write_json(ev, f"{root}/json")
     files.write_text(ev, f"{root}/text", ",")
-    return files.read_json_typed(spark, f"{root}/json", ev.schema)
+    back = files.read_json_typed(spark, f"{root}/json", ev.schema)
+    if files.read_csv(spark, f"{root}/csv", ev.schema).count() != back.count():
+        raise RuntimeError(f"the CSV export in {root}/csv does not read back as it was written")
+    return back
 
 
 EXPORT_ORDER_EVENTS_SQL = "SELECT * FROM order_events"

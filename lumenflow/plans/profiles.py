@@ -44,10 +44,10 @@ def apply_profile_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     from lumenflow.streaming import jobs
     root = fresh_dir(spark, "profile_feed")
     initial = f"{root}/initial"
-    docs(spark, data_dir).write.parquet(initial)
+    docs(spark, data_dir).withColumn("deleted", F.lit(False)).write.parquet(initial)
     feed = jobs.table_stream(spark, table_path(data_dir, "profile_changes"))
     jobs.apply_change_feed(feed, initial, root, f"{root}/checkpoint", changes.apply_changes)
-    return jobs.current_snapshot(spark, root, initial)
+    return jobs.current_snapshot(spark, root, initial).filter("not deleted").drop("deleted")
 
 
 def profile_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:

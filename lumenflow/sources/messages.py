@@ -86,6 +86,7 @@ def decode_frames(log: DataFrame) -> DataFrame:
 
     Null values give status 'null'; values under 8 bytes, or whose length runs
     past the value, give 'rejected'; otherwise 'ok' with the decoded fields.
+    A name that is not valid UTF-8 has its faulty bytes replaced by U+FFFD.
     """
     v = F.col("value")
     size = F.octet_length(v)
@@ -98,7 +99,7 @@ def decode_frames(log: DataFrame) -> DataFrame:
     status = (F.when(v.isNull(), "null").when(size < 8, "rejected")
               .when((length < 0) | (length > size - 8), "rejected").otherwise("ok"))
     name = F.when(length == 0, F.lit("")).otherwise(
-        F.decode(F.substring(v, 9, length.cast("int")), "UTF-8"))
+        F.make_valid_utf8(F.substring(v, 9, length.cast("int")).cast("string")))
     return log.select("partition", "offset",
                       F.when(status == "ok", ident.cast("int")).alias("customer_id"),
                       F.when(status == "ok", name).alias("name"), status.alias("status"))
