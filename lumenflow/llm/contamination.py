@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from lumenflow.llm.stored import numbered, stored
+from lumenflow.llm.stored import stored
 from lumenflow.llm.words import ALPHANUMERIC, Words, blocks, find_words, mix, text_bytes, window_hashes
 
 # Words hashed into one fingerprint, where the span is at least as long.
@@ -164,10 +164,13 @@ def find_contamination(docs: DataFrame, tests: DataFrame, key: str = "doc_id", t
 
 def drop_contaminated(docs: DataFrame, tests: DataFrame, text: str = "text", item: str = "item_id",
                       item_text: str = "text", span: int = 10) -> DataFrame:
-    """The rows of ``docs`` that hold no passage of ``tests``; columns as in ``docs``."""
-    row = "_row"
-    while row in docs.columns:
-        row += "_"
-    rows = numbered(docs, "contamination", row)
-    hit = find_contamination(rows, tests, row, text, item, item_text, span).filter("n_hit > 0")
-    return rows.join(hit.select(row), row, "left_anti").drop(row)
+    """The rows of ``docs`` that hold no passage of ``tests``; columns as in ``docs``.
+
+    Equal texts share their fate, so rows are matched by two hashes of the
+    text and no copy of the texts is kept.
+    """
+    marks = {"first_mark": F.xxhash64(docs[text]), "second_mark": F.xxhash64(F.lit(1), docs[text])}
+    marked = docs.select(F.struct(*[mark.alias(name) for name, mark in marks.items()]).alias("mark"), docs[text].alias("text"))
+    hit = find_contamination(marked, tests, "mark", "text", item, item_text, span).filter("n_hit > 0")
+    hit = stored(hit.select("mark.*").distinct(), "contamination")
+    return docs.join(hit, [mark == hit[name] for name, mark in marks.items()], "left_anti")
