@@ -38,9 +38,12 @@ def write_buckets(df: DataFrame, key: str, n: int, path: str, pinned: str | None
     b.repartition("bucket", salt).write.partitionBy("bucket").parquet(path)
 
 
-def partition_profile(df: DataFrame, value: str) -> DataFrame:
-    """Per physical partition: row count and maximum of ``value``; plus the sum of maxima."""
-    per = (df.groupBy(F.spark_partition_id().alias("partition"))
-           .agg(F.count(F.lit(1)).alias("rows"), F.max(value).alias("max_value")))
-    # one row per partition, so a global window here is small
-    return per.withColumn("sum_of_max", F.sum("max_value").over(Window.partitionBy()))
+def partition_profile(df: DataFrame, group: str, bucket: str, value: str) -> DataFrame:
+    """How evenly a stored ``bucket`` column spreads the rows of each ``group``.
+
+    Per group and bucket: ``row_count``, the largest ``value`` as ``max_<value>``,
+    and ``max_sum``, the sum of those maxima over the group's buckets.
+    """
+    top = f"max_{value}"
+    buckets = df.groupBy(group, bucket).agg(F.count(F.lit(1)).alias("row_count"), F.max(value).alias(top))
+    return buckets.withColumn("max_sum", F.sum(top).over(Window.partitionBy(group)))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lumenflow.operators import layout
 from lumenflow.sources import messages
 from lumenflow.sources.paths import fresh_dir
 from lumenflow.sources.tables import read_table
@@ -167,3 +168,15 @@ def decode_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order messages that fail decoding: malformed, missing or mistyped fields, null values."""
     _, rejects = decode_order_messages_with_rejects(spark, data_dir)
     return rejects
+
+
+def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and largest offset of each partition of the message log, and the offsets' sum per topic."""
+    return layout.partition_profile(read_table(spark, data_dir, "message_log"), "topic", "partition", "offset")
+
+
+PARTITION_PROFILE_SQL = """
+SELECT topic, partition, count(*) AS row_count, max("offset") AS max_offset,
+       CAST(sum(max("offset")) OVER (PARTITION BY topic) AS BIGINT) AS max_sum
+FROM message_log GROUP BY topic, partition
+"""

@@ -141,3 +141,14 @@ RECENT_CHANGES_FILTER_SQL = """
 SELECT seq, doc_id, op, changed_at FROM profile_changes
 WHERE changed_at >= TIMESTAMPTZ '2024-06-04 00:00:00+00' AND changed_at < TIMESTAMPTZ '2024-06-05 00:00:00+00'
 """
+
+
+def expand_range(spark: SparkSession, data_dir: str, upper: int = 5) -> DataFrame:
+    """One row per document and whole number from its version up to ``upper``."""
+    versions = read_table(spark, data_dir, "profile_docs").select("doc_id", "version")
+    return relational.expand_range(versions, "version", upper, "n")
+
+
+EXPAND_RANGE_SQL = """
+SELECT doc_id, version, unnest(generate_series(version, CAST(5 AS BIGINT))) AS n FROM profile_docs
+"""
