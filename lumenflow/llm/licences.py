@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Known sentences in normal form: lower case, words only, each version number as "#".
+# The GNU notices hold colons and semicolons, which end a sentence; version 2 has more of them than version 3.
 SENTENCES = {
     "mit-short": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
@@ -31,6 +32,14 @@ SENTENCES = {
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version",
     "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
     "lgpl-free": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version # of the license or at your option any later version",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl-terms-later": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version",
+    "lgpl-terms": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
+    "lgpl-terms-later": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version # of the license or at your option any later version",
+    "later-version": "either version # of the license or at your option any later version",
+    "program-warranty": "this program is distributed in the hope that it will be useful but without any warranty",
+    "library-warranty": "this library is distributed in the hope that it will be useful but without any warranty",
+    "implied-warranty": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "mpl-form": "this source code form is subject to the terms of the mozilla public license v",
     "cc-by": "licensed under cc by #",
     "cc-by-sa": "licensed under cc by sa #",
@@ -39,7 +48,7 @@ SENTENCES = {
     "all-rights": "all rights reserved",
 }
 
-# Licence and the sentences that state it, in order. "#" takes the version that the first sentence names.
+# Licence and the sentences that state it, in order. "#" takes the version from the first sentence that has one.
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
@@ -47,6 +56,10 @@ RULES = [
     ("Apache-#", ["apache-the-license", "apache-comply", "apache-copy"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("GPL-#-or-later", ["gpl-free", "gpl-warranty"]),
+    ("GPL-#-or-later", ["gpl-terms", "later-version"]),
+    ("LGPL-#-or-later", ["lgpl-terms", "later-version"]),
+    ("GPL-#-or-later", ["gpl-terms-later"]),
+    ("LGPL-#-or-later", ["lgpl-terms-later"]),
     ("Apache-#", ["apache-the-license"]),
     ("Apache-#", ["apache-short"]),
     ("GPL-#-or-later", ["gpl-free"]),
@@ -111,7 +124,8 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     for name, sentences in RULES:
         rule = "".join(rf" {sentence}@(\S*) " for sentence in sentences)
         head, _, tail = name.partition("#")
-        versions = F.regexp_extract_all("left", F.lit(rule), F.lit(1))
+        place = next((i for i, sentence in enumerate(sentences, 1) if "#" in SENTENCES[sentence]), 1)
+        versions = F.regexp_extract_all("left", F.lit(rule), F.lit(place))
         named = F.transform(versions, lambda v: F.concat(F.lit(head), v, F.lit(tail)) if "#" in name else F.lit(name))
         rows = rows.select(key, "found", F.when(some, F.regexp_replace("left", rule, " | ")).otherwise(F.lit("")).alias("left"),
                            F.when(some, F.concat("licences", named)).otherwise(F.col("licences")).alias("licences"))
