@@ -19,15 +19,11 @@ from lumenflow.llm.stored import stored
 from lumenflow.llm.token_files import read_token_shards, write_token_shards
 from lumenflow.sources.tables import read_table
 
-# A document without a language of at least this share is rejected.
-MAIN_LANGUAGE_SHARE = 0.5
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents without letters and those in which no language prevails."""
+    """Reject documents in which no language is found; those in several languages stay, whatever their shares."""
     found = language_of(fit_languages(docs.filter(~held_out())), "text")
-    kept = docs.select(F.struct("*").alias("doc"), found.alias("found")).filter(
-        (F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= MAIN_LANGUAGE_SHARE))
+    kept = docs.select(F.struct("*").alias("doc"), found.alias("found")).filter(F.col("found.lang") != UNKNOWN)
     return kept.select("doc.*")
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identify_language
 from lumenflow.llm.languages import fit_languages, language_of
 from lumenflow.llm.licences import scan_licences
 from lumenflow.llm.mixing import count_words, mix_sources
@@ -249,3 +250,15 @@ def test_languages_of_plain_and_mixed_texts(spark):
     assert found[4].score == 0 and found[4].shares == {}
     unlearned = fit_languages(labelled.filter("false"))
     assert labelled.select(language_of(unlearned, "text").lang.alias("lang")).distinct().collect() == [("und",)]
+
+
+def test_texts_in_many_languages_stay_in_the_corpus(spark):
+    rng = random.Random(5)
+    speech = {"aa": ["kala", "moki", "tana", "sulo"], "bb": ["strch", "wrent", "glomp", "thrind"], "cc": ["éüöß", "üßäé", "öäüé", "ßéäö"]}
+    say = lambda lang, n: " ".join(rng.choice(speech[lang]) for _ in range(n))
+    learned = [(i, say(lang, 40), lang) for i, lang in enumerate([*speech] * 30)]
+    mixed = [(1000, " ".join(say(lang, 50) for lang in speech), None), (1001, "12 34 ?!", None), (1002, None, None)]
+    docs = spark.createDataFrame(learned + mixed, "doc_id long, text string, lang string")
+    kept = identify_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(90), 1000]
