@@ -77,51 +77,29 @@ def dedupe_messages_stream(spark: SparkSession, data_dir: str, horizon: str = "1
     return spark.read.parquet(f"{root}/out")
 
 
-HOURLY_USER_COUNTS_STREAM_SQL = """
-SELECT window(event_time, '1 hour') AS window, user_name, count(*) AS cnt
-FROM {view} WHERE user_name IS NOT NULL AND url IS NOT NULL
-GROUP BY window(event_time, '1 hour'), user_name
-"""
+def _committed_tables(spark: SparkSession, data_dir: str, kind: str, *tables: str) -> str:
+    """Commit the rows of ``tables``, read as streams, to a new data folder, whose path is returned.
 
+    These streams keep no state and have no watermark, so no row comes too
+    late for them, in however many batches the input arrives.
+    """
+    root = fresh_dir(spark, kind)
+    for table in tables:
+        jobs.stream_to_files(jobs.table_stream(spark, table_path(data_dir, table)), table_path(root, table),
+                             f"{root}/{table}_checkpoint")
+    return root
 
-def hourly_top_two_users(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
-    """Hourly top two users from the view stream, registered as a SQL view with event time.
 
-    The stream (event time from ts_ms, watermarked, copies of a view dropped
-    within the watermark) is registered as a view and counted per hour and
-    user in SQL; counts are committed per micro-batch in update mode and the
-    latest counts ranked per window. ``delay`` exceeds the stream's disorder,
-    so every row counts.
-    """
-    from pyspark.sql import Window
-    from lumenflow.operators.timewindows import event_time, flatten_window
-    root = fresh_dir(spark, "hourly_top_users")
-    stream = (jobs.table_stream(spark, table_path(data_dir, "page_views"))
-              .withColumn("event_time", event_time("ts_ms")).withWatermark("event_time", delay)
-              .dropDuplicatesWithinWatermark(["view_id"]))
-    view = "page_view_stream_" + root.rsplit("/", 1)[-1]
-    stream.createOrReplaceTempView(view)
-    counts = spark.sql(HOURLY_USER_COUNTS_STREAM_SQL.format(view=view))
-    jobs.updating_aggregate(counts, f"{root}/counts", f"{root}/checkpoint")
-    latest = flatten_window(jobs.latest_rows(spark, f"{root}/counts", ["window", "user_name"]))
-    w = Window.partitionBy("window_start").orderBy(F.col("cnt").desc(), F.col("user_name"))
-    return (latest.withColumn("row_num", F.row_number().over(w)).where(F.col("row_num") <= 2)
-            .select("window_start", "window_end", "user_name", "cnt", "row_num"))
-
-
-def global_top_two_users(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
-    """Top two users by views, maintained as the view stream is read (final state returned)."""
-    from lumenflow.operators import aggregates
-    from lumenflow.operators.timewindows import event_time
-    root = fresh_dir(spark, "global_top_users")
-    stream = (jobs.table_stream(spark, table_path(data_dir, "page_views"))
-              .withColumn("event_time", event_time("ts_ms")).withWatermark("event_time", delay)
-              .dropDuplicatesWithinWatermark(["view_id"])
-              .where(F.col("user_name").isNotNull() & F.col("url").isNotNull()))
-    counts = stream.groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"))
-    jobs.updating_aggregate(counts, f"{root}/counts", f"{root}/checkpoint")
-    latest = jobs.latest_rows(spark, f"{root}/counts", ["user_name"])
-    return aggregates.top_n_keys(latest, [F.col("cnt").desc(), F.col("user_name")], 2, "row_num")
+def hourly_top_two_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly top two users, counted over all views that the stream has committed."""
+    from lumenflow.plans import clickstream
+    return clickstream.hourly_top_two_users(spark, _committed_tables(spark, data_dir, "hourly_top_users", "page_views"))
+
+
+def global_top_two_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top two users by views, counted over all views that the stream has committed."""
+    from lumenflow.plans import clickstream
+    return clickstream.global_top_two_users(spark, _committed_tables(spark, data_dir, "global_top_users", "page_views"))
 
 
 def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,19 +115,11 @@ def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.committed_batches(spark, f"{root}/accepted").drop("batch_id")
 
 
-def order_click_interval_join(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
-    """Order creations joined with the user's views 5 s before to 10 s after, as two streams."""
-    from lumenflow.operators.sequences import normalized
-    root = fresh_dir(spark, "order_clicks")
-    creates = (jobs.table_stream(spark, table_path(data_dir, "order_events"))
-               .where(normalized("event_type") == "create")
-               .select("order_id", "user_id", F.col("ts_ms").alias("order_ts")))
-    views = (jobs.table_stream(spark, table_path(data_dir, "page_views"))
-             .select("view_id", "user_name", "url", F.col("ts_ms").alias("view_ts")))
-    jobs.interval_join_stream(creates, views, "user_id", "user_name", "order_ts", "view_ts", -5000, 10_000,
-                              delay, f"{root}/out", f"{root}/checkpoint")
-    pairs = spark.read.parquet(f"{root}/out")
-    return pairs.dropDuplicates().select("order_id", "user_id", "order_ts", "view_id", "url", "view_ts")
+def order_click_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order creations joined with the user's views 5 s before to 10 s after, over all committed rows of two streams."""
+    from lumenflow.plans import events
+    root = _committed_tables(spark, data_dir, "order_clicks", "order_events", "page_views")
+    return events.order_click_interval_join(spark, root)
 
 
 def login_fail_triples_stream(spark: SparkSession, data_dir: str, delay: str = "3 seconds") -> DataFrame:

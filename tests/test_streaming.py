@@ -270,3 +270,25 @@ def test_stateful_streams_agree_with_batch_jobs_where_emitted(spark, sf001):
                    ["order_id"])
     _overlap_equal(streams.keyed_user_profile_stream(spark, sf001), clickstream.keyed_user_profile(spark, sf001),
                    ["view_id"])
+
+
+def _one_file_per_batch(monkeypatch):
+    """Let streams take their tables file by file, so the watermark moves between files."""
+    whole = jobs.table_stream
+    monkeypatch.setattr(jobs, "table_stream", lambda spark, path: whole(spark, path, max_files_per_trigger=1))
+
+
+def test_views_days_behind_the_newest_still_count(spark, monkeypatch):
+    from lumenflow.plans import clickstream, events, streams
+    _one_file_per_batch(monkeypatch)
+    root, day = fresh_dir(spark, "test_late_views"), 86_400_000
+    orders = "user_id string, order_id string, event_type string, ts_ms long, received_ms long"
+    # made-up views and orders: the files of the earlier days arrive last, and one view arrives twice
+    for days in (9, 5, 1):
+        write_part(spark, f"{root}/page_views.parquet", [(v, u, p, ts - (9 - days) * day, r) for v, u, p, ts, r in views(days * 10, days * 10 + 7)] + views(90, 91))
+        ts = views(days * 10, days * 10 + 1)[0][3] - (9 - days) * day
+        spark.createDataFrame([(f"u{i}", f"order_{days}_{i}", "create", ts, ts) for i in range(3)], orders).coalesce(1).write.mode("append").parquet(f"{root}/order_events.parquet")
+    for name, batch in (("hourly_top_two_users", clickstream), ("global_top_two_users", clickstream), ("order_click_interval_join", events)):
+        want = getattr(batch, name)(spark, root)
+        got = getattr(streams, name)(spark, root).select(*want.columns)
+        assert want.count() > 0 and sorted(got.collect()) == sorted(want.collect()), name
