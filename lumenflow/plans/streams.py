@@ -188,14 +188,17 @@ def order_pay_timeout_stream(spark: SparkSession, data_dir: str, delay: str = "2
     return spark.read.parquet(f"{root}/out")
 
 
-def payment_reconciliation_stream(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
-    """Payment reconciliation from the notice stream: the newest reported result per order."""
-    from lumenflow.streaming import state
-    root = fresh_dir(spark, "reconciliation")
-    rows = state.reconciliation_stream(jobs.table_stream(spark, table_path(data_dir, "payment_events")), delay)
-    jobs.run_available(rows.writeStream.format("parquet").option("path", f"{root}/out").outputMode("append"),
-                       f"{root}/checkpoint")
-    reported = spark.read.parquet(f"{root}/out")
-    cols = ["app_ts", "third_party_ts", "third_party_status", "result"]
-    latest = reported.groupBy("order_id").agg(F.max_by(F.struct(*cols), "report_no").alias("_r"))
-    return latest.select("order_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
+def payment_reconciliation_stream(spark: SparkSession, data_dir: str, delay: str = "2 hours",
+                                  wait_ms: int = 5000) -> DataFrame:
+    """Payment reconciliation from the notice stream: the result of each order whose wait has passed.
+
+    Both sides of an order are merged from all committed notices, so a side
+    that arrives days after the other still corrects the result. An order
+    waits until the newest notice is ``delay`` and ``wait_ms`` past its first.
+    """
+    from lumenflow.plans import events
+    root = _committed_tables(spark, data_dir, "reconciliation", "payment_events")
+    newest = events.payments(spark, root).agg(F.timestamp_millis(F.max("ts_ms")).alias("_newest"))
+    results = events.payment_reconciliation(spark, root, wait_ms)
+    due = F.timestamp_millis(F.least("app_ts", "third_party_ts") + wait_ms) + F.expr(f"INTERVAL '{delay}'")
+    return results.join(F.broadcast(newest), due <= F.col("_newest")).drop("_newest")

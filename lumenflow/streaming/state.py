@@ -353,7 +353,9 @@ def reconciliation_stream(notices: DataFrame, delay: str = "2 hours", wait_ms: i
     An order is reported when the watermark passes its first notice plus
     ``wait_ms``; if the other side turns up later (within ``horizon_ms``) a
     corrected row follows with the next ``report_no``. The row with the
-    highest report number per order is its result.
+    highest report number per order is its result. This is the live form: a
+    side that comes later than that meets no state, so results that must hold
+    for any delay are merged from the stored notices instead.
     """
     events = (notices.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
               .where(F.col("source").isin("app", "third-party")))

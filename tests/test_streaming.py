@@ -292,3 +292,16 @@ def test_views_days_behind_the_newest_still_count(spark, monkeypatch):
         want = getattr(batch, name)(spark, root)
         got = getattr(streams, name)(spark, root).select(*want.columns)
         assert want.count() > 0 and sorted(got.collect()) == sorted(want.collect()), name
+
+
+def test_reconciliation_merges_sides_that_arrive_days_apart(spark, monkeypatch):
+    from lumenflow.plans import streams
+    _one_file_per_batch(monkeypatch)
+    root, day = fresh_dir(spark, "test_late_sides"), 86_400_000
+    schema = "order_id string, source string, status string, ts_ms long, received_ms long"
+    # made-up notices: order-1's sides are two days apart, order-2's app side arrives after days of others, order-3 still waits
+    for rows in ([("order-1", "app", None, 1000, 0), ("order-2", "third-party", "success", 2000, 0)], [("order-8", "app", None, day, 0)],
+                 [("order-1", "third-party", "success", 2 * day, 0)], [("order-2", "app", None, 3000, 0)], [("order-3", "app", None, 9 * day, 0)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/payment_events.parquet")
+    got = {r.order_id: (r.app_ts, r.third_party_ts, r.result) for r in streams.payment_reconciliation_stream(spark, root).collect()}
+    assert got == {"order-1": (1000, 2 * day, "too_late"), "order-2": (3000, 2000, "matched"), "order-8": (day, None, "missing_third_party")}
