@@ -376,7 +376,7 @@ def phrase_suggestions_for(spark: SparkSession, data_dir: str, phrases: DataFram
     from lumenflow.operators import suggest
     tokens = catalog_token_table(spark, data_dir)
     return suggest.suggest_phrases(description_vocabulary(spark, data_dir), tokens, ID, "description",
-                                   phrases, max_errors, 3, confidence, size)
+                                   phrases, max_errors, confidence, size)
 
 
 def title_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,6 +163,31 @@ def test_term_candidates_equal_brute_force(spark):
     assert got == want
 
 
+def test_phrase_corrections_weigh_every_candidate(spark):
+    from itertools import pairwise, product
+    from math import log1p
+    from lumenflow.operators import suggest
+    # made-up words: "barns" is the rarest candidate of "barnx", but the only one that follows "green"
+    dfs = {"barn": 9, "barny": 8, "barna": 7, "barno": 6, "barns": 1, "green": 5, "greet": 6, "greed": 4, "doors": 3, "doory": 9}
+    texts = [["green", "barns"]] * 40 + [["barns", "doors"]] * 5 + [["greet", "barn", "doory"]] * 2
+    vocab = spark.createDataFrame(list(dfs.items()), "term string, df long")
+    tokens = spark.createDataFrame([(i, "body", p, t) for i, ts in enumerate(texts) for p, t in enumerate(ts)],
+                                   "id long, field string, position int, term string")
+    phrases = {1: "green barnx", 2: "green barnx doorx"}
+    pairs = [pair for ts in texts for pair in pairwise(ts)]
+    want = {}
+    for key, phrase in phrases.items():
+        words, scores = phrase.split(), {}
+        for chain in product(*[[w, *(t for t in dfs if t[0] == w[0] and 1 <= levenshtein(w, t) <= 2)] for w in words]):
+            if sum(a != b for a, b in zip(chain, words)) <= 2:
+                scores[" ".join(chain)] = sum(log1p(dfs.get(t, 0)) for t in chain) + sum(log1p(pairs.count(p)) for p in pairwise(chain))
+        base = scores.pop(phrase)
+        want[key] = sorted((s for s in scores if scores[s] >= base), key=lambda s: (-round(scores[s], 9), s))[:3]
+    out = suggest.suggest_phrases(vocab, tokens, "id", "body", spark.createDataFrame(list(phrases.items()), "phrase_id long, phrase string"))
+    got = {key: [r.suggestion for r in out.where(F.col("phrase_id") == key).orderBy("rank").collect()] for key in phrases}
+    assert got == want and got[1][0] == "green barns"
+
+
 def test_prefix_completion_within_context(spark):
     from lumenflow.operators import suggest
     entries = spark.createDataFrame([("1", "star wars", ["movies"], 5), ("2", "starbucks", ["coffee"], 9),
