@@ -61,8 +61,8 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
-        # Letters whose lower case depends on their neighbours are left to the tokenizer.
-        split = [(text if "Σ" in text or "İ" in text else text.lower()).replace("\n", " ").split(" ") for text in texts]
+        # Letters whose lower case depends on their neighbours are left to the tokenizer, and so are special tokens, which it tells by case.
+        split = [(text if "Σ" in text or "İ" in text or "<|" in text else text.lower()).replace("\n", " ").split(" ") for text in texts]
         words = set().union(*split)
         new = words - self.known.keys()
         if len(self.known) + len(new) > self.REMEMBERED:

@@ -17,6 +17,7 @@ from lumenflow.llm.mixing import count_words, mix_sources
 from lumenflow.llm.nearest import nearest_vectors
 from lumenflow.llm.perfect_hash import PerfectHash
 from lumenflow.llm.stored_zip import StoredZip
+from lumenflow.llm.token_files import Encoder
 from lumenflow.llm.token_rollups import TokenLedger
 from lumenflow.llm.web_archives import payload_digest, read_archives, write_archives
 
@@ -262,3 +263,11 @@ def test_texts_in_many_languages_stay_in_the_corpus(spark):
     kept = identify_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [*range(90), 1000]
+
+
+def test_special_tokens_are_told_by_their_case(tokenizer_file):
+    from tokenizers import Tokenizer
+    encoder, tokenizer = Encoder(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    texts = ["One <|ENDOFTEXT|> two.", "One <|endoftext|> two.", "x<|EndOfText|>y", "One TWO."]
+    ids = [np.frombuffer(found, encoder.kind).tolist() for found in encoder.encode(texts)]
+    assert ids == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
