@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lumenflow.llm.contamination import find_contamination
 from lumenflow.llm.languages import fit_languages, language_of
 from lumenflow.llm.licences import scan_licences
+from lumenflow.llm.minhash import similar_document_groups
 from lumenflow.llm.mixing import count_words, mix_sources
 from lumenflow.llm.nearest import nearest_vectors
 from lumenflow.llm.repeated_passages import remove_repeated_passages
@@ -114,3 +115,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = language_of(fit_languages(docs.filter(~held_out())), "text")
     return docs.select("doc_id", held_out().alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"), F.col("found.shares").alias("shares"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of documents that share at least 80 % of their two-word shingles."""
+    return similar_document_groups(read_table(spark, data_dir, "documents"))
