@@ -151,9 +151,10 @@ def _rest(shared: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) ->
     """Links inside buckets whose members are in different groups, as forests.
 
     The members of a bucket are dealt into blocks by the bytes of their sets,
-    and every two blocks are compared in a task of their own.
+    and every two blocks are compared in a task of their own. A bucket of two
+    needs no more than its star.
     """
-    placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = shared.filter("members > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     torn = placed.groupBy("bucket").agg(
         F.ceil(F.sum("n_shingles") * 8 / BLOCK_BYTES).cast("int").alias("parts"), F.min("root").alias("low"), F.max("root").alias("high"),
     ).filter("low != high").select("bucket", "parts")
