@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lumenflow.functions import validate
 from lumenflow.operators import changes, relational
+from lumenflow.operators.search_index import SearchIndex
 from lumenflow.sources import files
 from lumenflow.sources.paths import fresh_dir
 from lumenflow.sources.tables import read_table
@@ -152,3 +153,20 @@ def expand_range(spark: SparkSession, data_dir: str, upper: int = 5) -> DataFram
 EXPAND_RANGE_SQL = """
 SELECT doc_id, version, unnest(generate_series(version, CAST(5 AS BIGINT))) AS n FROM profile_docs
 """
+
+
+def profile_index(spark: SparkSession, data_dir: str, batches: int = 3):
+    """A search index of the profiles' hobbies, brought up to date with the change log in ``batches`` runs of ``seq``."""
+    index = SearchIndex(spark, fresh_dir(spark, "profile_index"), docs(spark, data_dir), F.array_join("hobbies", "\n"))
+    log = change_log(spark, data_dir)
+    first, last = log.agg(F.min("seq"), F.max("seq")).first()
+    if first is not None:
+        step = (last - first) // batches + 1
+        for n in range(batches):
+            index.apply(n + 1, log.filter(F.col("seq").between(first + n * step, first + (n + 1) * step - 1)))
+    return index
+
+
+def profile_index_search(spark: SparkSession, data_dir: str, query: str = "chess reading") -> DataFrame:
+    """Profiles with a hobby of the query, scored from the stored index."""
+    return profile_index(spark, data_dir).match(query)

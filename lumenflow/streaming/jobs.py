@@ -55,7 +55,19 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def commit_batch(batch: DataFrame, target: str, batch_id: int, fmt: str = "parquet") -> None:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
+def batch_ids(spark: SparkSession, target: str) -> list[int]:
+    """The ids of the batches committed to a ``commit_batch`` target."""
+    fs, p, _ = _fs(spark, target)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return [int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")]
+
+
+def commit_batch(batch: DataFrame, target: str, batch_id: int, fmt: str = "parquet", partition_by: str | None = None) -> None:
     """Write one micro-batch as ``target/batch_id=<id>`` atomically and idempotently.
 
     The batch is written to a staging folder of its own and renamed into
@@ -70,7 +82,7 @@ def commit_batch(batch: DataFrame, target: str, batch_id: int, fmt: str = "parqu
     if fs.exists(final_path):
         return
     staging = f"{target}/_staging/batch_id={batch_id}-{uuid.uuid4().hex}"
-    batch.write.format(fmt).save(staging)
+    batch.write.format(fmt).save(staging, partitionBy=partition_by)
     fs.mkdirs(final_path.getParent())
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final_path) and not fs.exists(final_path):
         raise RuntimeError(f"could not commit batch {batch_id} to {final}")
