@@ -8,7 +8,6 @@ are then compared by likelihood, with a penalty for every further language.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +20,9 @@ from lumenflow.llm.words import ALPHANUMERIC, BLOCK_BYTES, find_words, text_byte
 
 CELLS = 1 << 16
 SMOOTHING = 0.1
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 # Rounds of expectation maximisation over all languages, and over each smaller set.
 ROUNDS, SET_ROUNDS = 8, 3
-LARGEST_SET = 4
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -81,13 +78,16 @@ class LanguageModel:
 
         every, _ = fit(np.full((len(self.names), len(full)), 1 / len(self.names)), ROUNDS)
         rank = np.argsort(np.argsort(-every, axis=0, kind="stable"), axis=0, kind="stable")
-        best, cost = np.zeros_like(every), np.full(len(full), np.inf)
-        for size in range(1, min(LARGEST_SET, len(self.names)) + 1):
+        best, cost, open_ = np.zeros_like(every), np.full(len(full), np.inf), np.ones(len(full), bool)
+        for size in range(1, len(self.names) + 1):
             chosen = np.where(rank < size, every + 1e-9, 0.0)
             found, seen = fit(chosen / chosen.sum(axis=0), SET_ROUNDS if size > 1 else 0)
             price = (size - 1) * np.log(n + 1) - seen
-            better = price < cost
+            better = open_ & (price < cost)
             best[:, better], cost[better] = found[:, better], price[better]
+            open_ = better  # a text takes further languages as long as each one pays for itself
+            if not open_.any():
+                break
         out[full] = best.T
         return out
 
@@ -146,7 +146,7 @@ def language_of(model: LanguageModel, text: str) -> Column:
         return pa.concat_arrays(parts)
 
     def named(texts: pa.Array) -> pa.Array:
-        letters = np.array([bool(t and LETTER.search(t)) for t in texts.to_pylist()], bool)
+        letters = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], bool)
         shares = model.shares(texts) * letters[:, None]
         top = shares.argmax(axis=1) if model.names else np.zeros(len(texts), int)
         score = shares.max(axis=1, initial=0.0)

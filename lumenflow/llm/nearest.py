@@ -157,8 +157,8 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 10, key: str =
     rows = rows.filter(F.size("vector") == size)
     # Of equal vectors only the k + 1 smallest ids can be among anyone's k nearest.
     copies = Window.partitionBy("vector").orderBy("id")
-    distinct = stored(rows.withColumn("n", F.row_number().over(copies)).filter(F.col("n") <= k + 1)
-                      .groupBy("vector").agg(F.collect_list("id").alias("ids")), "nearest")
+    distinct = stored(rows.withColumn("n", F.dense_rank().over(copies)).filter(F.col("n") <= k + 1)
+                      .groupBy("vector").agg(F.collect_set("id").alias("ids")), "nearest")
     hashes = HashTables(size, _step_width(distinct, total, k), tables, projections)
     asked = stored(rows.filter("asks").select("vector", F.array("id").alias("ids")), "nearest")
 

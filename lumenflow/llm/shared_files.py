@@ -11,6 +11,7 @@ import os
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def new_file(folder: str, suffix: str) -> tuple[str, object]:
@@ -21,6 +22,11 @@ def new_file(folder: str, suffix: str) -> tuple[str, object]:
     return uri, system.open_output_stream(path)
 
 
+def one_task_each(files: DataFrame) -> DataFrame:
+    """The list ``files`` dealt over as many tasks as it has rows, however little that is to move."""
+    return files.repartition(max(1, files.count()))
+
+
 def open_file(uri: str):
     """A file opened for reads of any byte range."""
     system, path = fs.FileSystem.from_uri(uri)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenflow.sources.paths import fresh_dir
@@ -37,3 +37,12 @@ def bucketed(df: DataFrame, job: str, key: str, buckets: int) -> DataFrame:
     table = f"{job}_{uuid.uuid4().hex}"
     df.write.bucketBy(buckets, key).option("path", fresh_dir(spark, job)).saveAsTable(table)
     return spark.table(table)
+
+
+def take_small_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Let Python tasks of this session take ``size`` of rows at once.
+
+    Spark's own bound is 64 MB, which both the executor's JVM and the Python
+    worker then hold several times over. Rows with whole texts reach it.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)

@@ -46,7 +46,7 @@ class TokenLedger:
         """
         if batch_id in self._committed():
             return False
-        added = changes.filter("op in ('insert', 'revise')").select(
+        added = changes.filter("op = 'insert' or op = 'revise' and key is not null").select(
             F.col("key").cast("string").alias("key"), *GROUP, F.lit(1).cast("long").alias("docs"), F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"))
         gone = changes.filter("op in ('delete', 'revise')").select(F.col("key").cast("string").alias("key")).distinct()
         taken = self.entries().join(gone, "key", "left_semi").groupBy("key", *GROUP).agg(

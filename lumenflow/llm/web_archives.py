@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenflow.llm.shared_files import new_file, open_file
+from lumenflow.llm.shared_files import new_file, one_task_each, open_file
 from lumenflow.llm.stored import numbered, stored
 from lumenflow.llm.stored_zip import StoredZip
 from lumenflow.sources.paths import fresh_dir
@@ -90,7 +90,8 @@ def write_archives(pages: DataFrame, key: str = "page_id", url: str = "url", pay
     def write(batches):
         package = None
         for batch in batches:
-            for page in batch.to_pylist():
+            for row in range(batch.num_rows):
+                page, = batch.slice(row, 1).to_pylist()
                 package = package or _Package(folder)
                 key, body = page["key"] if page["key"] is not None else _NO_KEY, page["payload"].encode()
                 package.add(key, page["url"], _record(key, page["url"], body, payload_digest(body), page["refers_to"], date), len(body))
@@ -141,5 +142,5 @@ def read_archives(packages: DataFrame) -> DataFrame:
                         records = [read_record(package.read(RECORDS, x["offset"], x["length"])) for x in places[at:at + 500]]
                         yield pa.RecordBatch.from_pylist(records, schema=pa.schema(kinds))
 
-    return packages.select("path").repartition(F.col("path")).mapInArrow(
+    return one_task_each(packages.select("path")).mapInArrow(
         read, "key string, url string, record_type string, payload string, payload_bytes long, payload_digest string, refers_to string")

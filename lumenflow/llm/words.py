@@ -33,16 +33,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_table(members) -> np.ndarray:
+def byte_table(members) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
     table[list(members)] = True
     return table
 
 
 # Everything but space, tab, newline, vertical tab, form feed and return.
-NOT_BLANK = _byte_table(b for b in range(256) if b not in b" \t\n\r\x0b\x0c")
+NOT_BLANK = byte_table(b for b in range(256) if b not in b" \t\n\r\x0b\x0c")
 # ASCII letters and digits, and every byte of a character outside ASCII.
-ALPHANUMERIC = _byte_table(b for b in range(256) if chr(b).isalnum() or b >= 0x80)
+ALPHANUMERIC = byte_table(b for b in range(256) if chr(b).isalnum() or b >= 0x80)
 
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _LOWER_CODES = _BYTE_CODES.copy()
@@ -58,7 +58,8 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _powers(1 << (max(size, BLOCK_BYTES) - 1).bit_length())
+    """Those of usual blocks are kept; a longer text has its own, which go with it."""
+    up, down = _powers(2 * BLOCK_BYTES) if size <= 2 * BLOCK_BYTES else _powers.__wrapped__(size)
     return up[:size], down[:size]
 
 

@@ -7,11 +7,12 @@ import random
 import zipfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import identify_language
-from lumenflow.llm.languages import fit_languages, language_of
+from lumenflow.llm.languages import CELLS, LanguageModel, _grams, fit_languages, language_of
 from lumenflow.llm.licences import scan_licences
 from lumenflow.llm.mixing import count_words, mix_sources
 from lumenflow.llm.nearest import nearest_vectors
@@ -265,9 +266,43 @@ def test_texts_in_many_languages_stay_in_the_corpus(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(90), 1000]
 
 
-def test_special_tokens_are_told_by_their_case(tokenizer_file):
-    from tokenizers import Tokenizer
-    encoder, tokenizer = Encoder(tokenizer_file), Tokenizer.from_file(tokenizer_file)
-    texts = ["One <|ENDOFTEXT|> two.", "One <|endoftext|> two.", "x<|EndOfText|>y", "One TWO."]
-    ids = [np.frombuffer(found, encoder.kind).tolist() for found in encoder.encode(texts)]
-    assert ids == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+def test_ids_are_those_of_the_tokenizer(tokenizer_file, monkeypatch):
+    """Special tokens are told by case; some letters change with their neighbours or with the order of normalisation."""
+    monkeypatch.setattr(Encoder, "REMEMBERED", 2000)
+    encoder, rng = Encoder(tokenizer_file), random.Random(2)
+    texts = ["One <|ENDOFTEXT|> two.", "One <|endoftext|> two.", "x<|EndOfText|>y", "One TWO.", "ANKARA VALİSİ.", "ΣΑΣ. Σ", "I'LL don't.", "é. à!", "", None]
+    pool = "aAbBzZéÉßẞİıΣσςᾼᾴ\u0307\u0301\u0345ǅ½²Ⅷ漢か\u0870\u1c89𐐀'’.,;:!?|<>-_ \t\n\u00a0\u200b12٣"
+    texts += ["".join(rng.choice(pool) for _ in range(rng.randrange(1, 30))) for _ in range(8000)]
+    texts += ["".join(chr(rng.randrange(32, rng.choice([0x600, 0x3000, 0xD800]))) for _ in range(rng.randrange(1, 12))) for _ in range(8000)]
+    for at in range(0, len(texts), 1000):
+        part = texts[at:at + 1000]
+        ids, bounds = encoder.encode(pa.array(part))
+        wanted = encoder.tokenizer.encode_batch_fast([text or "" for text in part], add_special_tokens=False)
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [found.ids for found in wanted]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(0, "mola keta", "aa"), (1, "½ ²", None), (2, "Ⅷ", None), (3, "a", None)], "doc_id long, text string, lang string")
+    found = docs.select("doc_id", language_of(fit_languages(docs), "text").alias("found")).filter("found.lang = 'und'")
+    assert sorted(r.doc_id for r in found.collect()) == [1, 2]
+
+
+def test_a_text_can_be_in_six_languages():
+    speech = ["kalamoki", "strchwrent", "éüößüß", "ioaeiou", "xyzzyqxz", "nbnbmnbm"]
+    model = LanguageModel([*"abcdef"], np.full((6, CELLS), np.log(1e-5), np.float32))
+    for row, word in enumerate(speech):
+        model.logs[row, _grams(pa.array([word]))[0]] = np.log(0.1)
+    assert (model.shares(pa.array([" ".join(speech * 40), speech[2]])) > 0.1).sum(axis=1).tolist() == [6, 1]
+
+
+def test_equal_vectors_all_answer_though_one_of_them_repeats(spark):
+    rows = [(1, [9.0, 1.0])] + [(5, [1.0, 1.0])] * 12 + [(6, [1.0, 1.0]), (7, [1.0, 1.0]), (8, [5.0, 5.0])]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 1, 4)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == [8, 5, 6, 7]
+
+
+def test_a_revision_without_a_key_changes_nothing(spark):
+    ledger, kind = TokenLedger(spark), "op string, key string, source string, lang string, version string, tokens long"
+    ledger.apply("a", spark.createDataFrame([("insert", None, "s", "l", "v", 5), ("insert", "k", "s", "l", "v", 7)], kind))
+    ledger.apply("b", spark.createDataFrame([("revise", None, "s", "l", "v", 50), ("revise", "k", "s", "l", "v", 1)], kind))
+    assert [tuple(r) for r in ledger.totals().collect()] == [("s", "l", "v", 2, 6)]
