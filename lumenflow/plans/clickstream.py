@@ -489,3 +489,21 @@ def late_url_rows_diverted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views too late for the late-tolerant URL counts, unchanged (their side table)."""
     _, too_late = analytic_late_counts(page_views(spark, data_dir))
     return too_late
+
+
+def site_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search term its searches, its visitors and the mean number of terms of those searches."""
+    query = F.regexp_extract("url", r"(?s)^/search\?(?:[^#]*?&)?q=([^&#]*)", 1)
+    searches = read_table(spark, data_dir, "page_views").dropDuplicates(["view_id"]).filter(F.col("url").startswith("/search?")).select(
+        "user_name", F.array_distinct(F.array_remove(F.split(F.lower(query), "[+]"), "")).alias("terms"))
+    return searches.select("user_name", F.size("terms").alias("n"), F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count("*").alias("searches"), F.count_distinct("user_name").alias("visitors"), F.avg("n").alias("mean_terms"))
+
+
+SITE_SEARCH_TERMS_SQL = """
+WITH v AS (SELECT DISTINCT ON (view_id) user_name, split_part(substr(url, 9), '#', 1) AS p FROM page_views WHERE starts_with(url, '/search?')),
+q AS (SELECT user_name, list_filter(string_split(p, '&'), lambda x: starts_with(x, 'q='))[1] AS q FROM v),
+t AS (SELECT user_name, list_distinct(list_filter(string_split(lower(substr(q, 3)), '+'), lambda x: x <> '')) AS terms FROM q WHERE q IS NOT NULL),
+e AS (SELECT user_name, len(terms) AS n, unnest(terms) AS term FROM t)
+SELECT term, count(*) AS searches, count(DISTINCT user_name) AS visitors, avg(n) AS mean_terms FROM e GROUP BY 1
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenflow.operators import layout
-from lumenflow.sources import messages
+from lumenflow.sources import files, loading, messages
 from lumenflow.sources.paths import fresh_dir
 from lumenflow.sources.tables import read_table
 
@@ -180,3 +180,24 @@ SELECT topic, partition, count(*) AS row_count, max("offset") AS max_offset,
        CAST(sum(max("offset")) OVER (PARTITION BY topic) AS BIGINT) AS max_sum
 FROM message_log GROUP BY topic, partition
 """
+
+
+def load_order_files(spark: SparkSession, csv_path: str, json_path: str, root: str) -> DataFrame:
+    """Order records from headerless CSV files and JSON-lines files as one typed table.
+
+    Below ``root`` lie the records, the rejected lines and a report of the
+    run (see ``sources.loading``), by format.
+    """
+    kinds = "user_id string, order_id string, event_type string, ts_ms long, broken string"
+    rows = (spark.read.schema(kinds).option("multiLine", True).option("escape", '"').option("nullValue", "\0")
+            .option("columnNameOfCorruptRecord", "broken").csv(csv_path))
+    good = F.struct("order_id", "user_id", "event_type", F.lit(None).cast("double").alias("amount"), "ts_ms")
+    csv = loading.load_records(rows.select(F.when(F.col("broken").isNull(), good).alias("record"), F.col("broken").alias("raw")), root, "csv")
+
+    lines = files.read_text(spark, json_path).withColumn("_v", F.try_parse_json(messages.utf8_text(F.col("value"))))
+    values = F.struct(*messages.field_values(F.col("_v"), ORDER_MESSAGE_FIELDS))
+    fits = messages.has_fields(F.col("_v"), ORDER_MESSAGE_FIELDS)
+    json = loading.load_records(lines.select(F.when(fits, values).alias("record"), F.col("value").alias("raw")), root, "json")
+    return csv.withColumn("format", F.lit("csv")).unionByName(
+        json.select("order_id", "amount", F.col("ts").alias("ts_ms"), F.lit("json").alias("format")), allowMissingColumns=True
+    ).select("format", "order_id", "user_id", "event_type", "amount", "ts_ms")

@@ -271,3 +271,26 @@ FROM t, customer c
 def key_check_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings and rows per key check, checks without findings included with 0."""
     return check_totals(check_keys(spark, data_dir))
+
+
+def star_revenue_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and number of facts by customer nation, supplier nation and order year.
+
+    Facts are summed by their keys before the dimensions are joined.
+    """
+    groups = lineorder_fact(spark, data_dir).groupBy("custkey", "suppkey", F.year("orderdate").alias("order_year")).agg(
+        F.count("*").alias("line_count"), F.sum("revenue").alias("revenue"))
+    customers = customer_dimension(spark, data_dir).select(F.col("c_custkey").alias("custkey"), F.col("nation").alias("customer_nation"))
+    suppliers = supplier_dimension(spark, data_dir).select(F.col("s_suppkey").alias("suppkey"), F.col("nation").alias("supplier_nation"))
+    return groups.join(customers, "custkey", "left").join(suppliers, "suppkey", "left").groupBy(
+        "customer_nation", "supplier_nation", "order_year").agg(F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue"))
+
+
+STAR_REVENUE_BY_NATION_SQL = """
+SELECT cn.n_name AS customer_nation, sn.n_name AS supplier_nation, CAST(year(o_orderdate) AS INT) AS order_year,
+       count(*) AS line_count, sum(l_extendedprice * (1 - l_discount)) AS revenue
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+LEFT JOIN customer ON o_custkey = c_custkey LEFT JOIN nation cn ON c_nationkey = cn.n_nationkey
+LEFT JOIN supplier ON l_suppkey = s_suppkey LEFT JOIN nation sn ON s_nationkey = sn.n_nationkey
+GROUP BY 1, 2, 3
+"""

@@ -46,6 +46,23 @@ def json_is_absent(variant: Column, path: str) -> Column:
 _SPARK_TYPE = {"string": "string", "number": "double", "integer": "bigint"}
 
 
+def has_fields(variant: Column, fields: dict[str, tuple[str, bool]]) -> Column:
+    """Whether a JSON value is an object with all required ``fields`` and no optional one of another kind."""
+    ok = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+    for name, (kind, required) in fields.items():
+        path = f"$.{name}"
+        good = json_kind_is(variant, path, kind)
+        if not required:
+            good = good | json_is_absent(variant, path)
+        ok = ok & F.coalesce(good, F.lit(False))
+    return ok
+
+
+def field_values(variant: Column, fields: dict[str, tuple[str, bool]]) -> list[Column]:
+    """The ``fields`` of a JSON object as typed columns."""
+    return [F.try_variant_get(variant, f"$.{n}", _SPARK_TYPE[k]).alias(n) for n, (k, _) in fields.items()]
+
+
 def decode_json_messages(log: DataFrame, fields: dict[str, tuple[str, bool]]
                          ) -> tuple[DataFrame, DataFrame]:
     """Decode JSON object values into typed columns; return (accepted, rejects).
@@ -58,18 +75,8 @@ def decode_json_messages(log: DataFrame, fields: dict[str, tuple[str, bool]]
     """
     v = F.try_parse_json(utf8_text(F.col("value")))
     parsed = log.withColumn("_v", v)
-    ok = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    for name, (kind, required) in fields.items():
-        path = f"$.{name}"
-        good = json_kind_is(F.col("_v"), path, kind)
-        if not required:
-            good = good | json_is_absent(F.col("_v"), path)
-        ok = ok & F.coalesce(good, F.lit(False))
-    tagged = parsed.withColumn("_ok", ok)
-    accepted = tagged.where("_ok").select(
-        "partition", "offset",
-        *[F.try_variant_get(F.col("_v"), f"$.{n}", _SPARK_TYPE[k]).alias(n)
-          for n, (k, _) in fields.items()])
+    tagged = parsed.withColumn("_ok", has_fields(F.col("_v"), fields))
+    accepted = tagged.where("_ok").select("partition", "offset", *field_values(F.col("_v"), fields))
     rejects = tagged.where(~F.col("_ok")).select("partition", "offset", "value")
     return accepted, rejects
 
