@@ -189,7 +189,7 @@ def load_order_files(spark: SparkSession, csv_path: str, json_path: str, root: s
     run (see ``sources.loading``), by format.
     """
     kinds = "user_id string, order_id string, event_type string, ts_ms long, broken string"
-    rows = (spark.read.schema(kinds).option("multiLine", True).option("escape", '"').option("nullValue", "\0")
+    rows = (spark.read.schema(kinds).option("multiLine", True).option("lineSep", "\n").option("escape", '"').option("nullValue", "\0")
             .option("columnNameOfCorruptRecord", "broken").csv(csv_path))
     good = F.struct("order_id", "user_id", "event_type", F.lit(None).cast("double").alias("amount"), "ts_ms")
     csv = loading.load_records(rows.select(F.when(F.col("broken").isNull(), good).alias("record"), F.col("broken").alias("raw")), root, "csv")
