@@ -28,6 +28,8 @@ from lumenflow.llm.words import NOT_BLANK, blocks, find_words, mix, text_bytes,
 # Two texts that are 80 % alike share none of 32 bands of 5 bins in 3 of a million cases.
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
+# Bits of the filter that finds the texts with candidates.
+FILTER_BITS = 1 << 24
 # Bytes of shingle sets compared with each other at once.
 BLOCK_BYTES = 4 << 20
 
@@ -124,11 +126,26 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                     ["node", "shingles"])
 
     keys = wanted.select("first_key").distinct()
+    docs = _maybe_wanted(docs, keys)
     texts = docs.join(keys, docs["key"].eqNullSafe(keys["first_key"]), "left_semi").select("text")
     found = texts.mapInArrow(run, "node long, shingles array<long>")
     return found.join(wanted.select("node"), "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
+def _maybe_wanted(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose key is not in ``keys``, so that few texts are shuffled to find the wanted ones.
+
+    The keys set bits in a filter of 2 MB at most, which is broadcast whatever
+    the size of the tables.
+    """
+    cell = lambda name: F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
+    bit = lambda name: (cell(name) % 64).cast("int")
+    bits = keys.groupBy(F.floor(cell("first_key") / 64).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit("first_key"))).alias("bits"))
+    near = docs.join(F.broadcast(bits), F.floor(cell("key") / 64) == F.col("word"))
+    return near.filter(F.call_function("shiftright", F.col("bits"), bit("key")).bitwiseAND(F.lit(1)) == 1).select(*docs.columns)
+
+
 def _stars(shared: DataFrame) -> DataFrame:
     """``node, hub``: each member of a bucket with the bucket's hub, every pair once."""
     weight = shared.groupBy("node").agg(F.sum("members").alias("weight"))
