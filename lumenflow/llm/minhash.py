@@ -127,7 +127,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
     keys = wanted.select("first_key").distinct()
     docs = _maybe_wanted(docs, keys)
-    texts = docs.join(keys, docs["key"].eqNullSafe(keys["first_key"]), "left_semi").select("text")
+    # Not a semi-join, which Spark would move below the filter. The keys are distinct.
+    texts = docs.join(keys, docs["key"].eqNullSafe(keys["first_key"])).select("text")
     found = texts.mapInArrow(run, "node long, shingles array<long>")
     return found.join(wanted.select("node"), "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
