@@ -1,9 +1,11 @@
 """Licences stated in texts, recognised sentence by sentence.
 
-Each sentence is normalised and looked up among known licence sentences. The
+Each sentence is normalised and searched for known licence sentences, so that
+one also counts after a copyright line or inside a longer sentence. The
 identifiers found, in text order, are matched against rules: a rule names a
-licence and the sentences that state it, in their order. Longer rules are
-met first, and a sentence counts for one rule only.
+licence and the sentences that state it, in their order. Where several rules
+fit, the longest is met, and a sentence counts for one rule only. An
+``SPDX-License-Identifier`` tag states each licence of its expression.
 """
 
 from __future__ import annotations
@@ -23,15 +25,12 @@ SENTENCES = {
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-names": "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-short": "licensed under the apache license version #",
     "apache-the-license": "licensed under the apache license version # the license",
     "apache-comply": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
     "gpl-work": "this work is licensed under the gnu general public license version #",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version",
-    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
-    "lgpl-free": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version # of the license or at your option any later version",
     "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
     "gpl-terms-later": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version",
     "lgpl-terms": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
@@ -40,6 +39,25 @@ SENTENCES = {
     "program-warranty": "this program is distributed in the hope that it will be useful but without any warranty",
     "library-warranty": "this library is distributed in the hope that it will be useful but without any warranty",
     "implied-warranty": "without even the implied warranty of merchantability or fitness for a particular purpose",
+    "agpl-terms": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation",
+    "agpl-terms-later": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version # of the license or at your option any later version",
+    "gpl-numbered": "under the terms of the gnu general public license version # as published by the free software foundation",
+    "this-version": "version # of the license",
+    "gpl-title": "gnu general public license version # # june #",
+    "gpl-old-title": "gnu general public license version # june #",
+    "lgpl-title": "gnu lesser general public license version # # june #",
+    "lgpl-old-title": "gnu lesser general public license version # february #",
+    "agpl-title": "gnu affero general public license version # # november #",
+    "apache-title": "apache license version # january #",
+    "apache-number": "licensed under the apache license #",
+    "apache-number-first": "licensed under the apache # license",
+    "mit-terms": "under the terms of the mit license",
+    "mit-distributed": "distributed under the mit license",
+    "boost-short": "distributed under the boost software license version #",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "eclipse-terms": "made available under the terms of the eclipse public license #",
+    "eclipse-v-terms": "made available under the terms of the eclipse public license v#",
     "mpl-form": "this source code form is subject to the terms of the mozilla public license v",
     "cc-by": "licensed under cc by #",
     "cc-by-sa": "licensed under cc by sa #",
@@ -55,16 +73,32 @@ RULES = [
     ("MIT", ["mit-grant", "mit-notice", "as-is"]),
     ("Apache-#", ["apache-the-license", "apache-comply", "apache-copy"]),
     ("MIT", ["mit-grant", "mit-notice"]),
-    ("GPL-#-or-later", ["gpl-free", "gpl-warranty"]),
     ("GPL-#-or-later", ["gpl-terms", "later-version"]),
     ("LGPL-#-or-later", ["lgpl-terms", "later-version"]),
     ("GPL-#-or-later", ["gpl-terms-later"]),
     ("LGPL-#-or-later", ["lgpl-terms-later"]),
     ("Apache-#", ["apache-the-license"]),
     ("Apache-#", ["apache-short"]),
-    ("GPL-#-or-later", ["gpl-free"]),
     ("GPL-#", ["gpl-work"]),
-    ("LGPL-#-or-later", ["lgpl-free"]),
+    ("AGPL-#-or-later", ["agpl-terms", "later-version"]),
+    ("AGPL-#-or-later", ["agpl-terms-later"]),
+    ("GPL-#", ["gpl-terms", "this-version"]),
+    ("GPL-#", ["gpl-numbered"]),
+    ("GPL-#", ["gpl-title"]),
+    ("GPL-#", ["gpl-old-title"]),
+    ("LGPL-#", ["lgpl-title"]),
+    ("LGPL-#", ["lgpl-old-title"]),
+    ("AGPL-#", ["agpl-title"]),
+    ("Apache-#", ["apache-title"]),
+    ("Apache-#", ["apache-number"]),
+    ("Apache-#", ["apache-number-first"]),
+    ("MIT", ["mit-terms"]),
+    ("MIT", ["mit-distributed"]),
+    ("BSL-#", ["boost-short"]),
+    ("Zlib", ["zlib-grant"]),
+    ("Unlicense", ["unlicense"]),
+    ("EPL-#", ["eclipse-terms"]),
+    ("EPL-#", ["eclipse-v-terms"]),
     ("MPL-2.0", ["mpl-form"]),
     ("ISC", ["isc-grant"]),
     ("MIT", ["mit-short"]),
@@ -74,59 +108,62 @@ RULES = [
     ("CC-BY-NC-#", ["cc-by-nc"]),
     ("CC0-#", ["cc0"]),
     ("All-Rights-Reserved", ["all-rights"]),
+    ("#", ["spdx-tag"]),
 ]
 
-_VERSION = r"\b\d+(?:\.\d+)*\b"
-# Ends a sentence: a blank line, a colon or semicolon, or a full stop before white space.
-_BREAK = r"\n\s*\n|[:;!?]+(?:\s+|$)|\.+(?:\s+|$)"
+_NUMBER = r"[0-9]+(?:\.[0-9]+)*"
+# Ends a sentence: a line without words, a colon or semicolon (but that of a tag), or a full stop before white space.
+_BREAK = r"\n[^\p{L}\p{N}\n]*\n|(?<!(?i:Identifier))[:;!?]+(?:\s+|$)|\.+(?:\s+|$)"
+# A tag and its expression: names joined by AND, OR and WITH.
+_TAG = r"(?i:SPDX-License-Identifier):[ \t]*\(*([\w.+-]+(?:[ ()]+(?:AND|OR|WITH)[ ()]+[\w.+-]+)*)"
+# Only sentences with one of these are normalised.
+_HINTS = r"(?i)licen[sc]|permission|warrant|redistribut|copyright|rights reserved|endorse|public domain"
 
 
 def normal_form(sentence: Column) -> Column:
-    """Lower-cased words with versions as "#"."""
-    versions = F.regexp_replace(F.lower(sentence), _VERSION, "#")
-    return F.trim(F.regexp_replace(versions, r"[^\p{L}0-9#]+", " "))
+    """Lower-cased words and version numbers joined by one space; comment marks go with the punctuation."""
+    return F.trim(F.regexp_replace(F.lower(sentence), r"(?:[^\p{L}0-9.]|\.(?![0-9])|(?<![0-9])\.)+", " "))
 
 
-def _sentences(text: str) -> Column:
-    """Sentences of a text; a line of its own counts as one, too, where it is a known sentence."""
-    return F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), _BREAK)
+def _phrase_pattern() -> str:
+    """Any known sentence as whole words, the longest first; what is "not licensed" or "not released" so is none."""
+    longest = sorted(SENTENCES.values(), key=len, reverse=True)
+    return rf"(?<![\p{{L}}0-9.]|\bnot )(?:{'|'.join(longest).replace('#', _NUMBER)})(?![\p{{L}}0-9])"
 
 
 def recognise(text: str) -> Column:
-    """Known sentences of ``text`` in order, as ``id``, ``version``."""
+    """Known sentences of ``text`` in order, as ``id``, ``version``; a tag has the licence as its version."""
     known = F.create_map(*[F.lit(x) for name, words in SENTENCES.items() for x in (words, name)])
-    # One pass over every sentence: only those that may be known are normalised.
-    hints = r"(?i)licen[sc]|permission|warrant|redistribut|copyright|rights reserved|endorse"
-    likely = F.filter(F.flatten(F.transform(F.filter(_sentences(text), lambda s: s.rlike(hints)), _lines)), lambda s: s != "")
-    found = F.transform(likely, lambda s: F.struct(
-        F.element_at(known, normal_form(s)).alias("id"), F.regexp_extract(s, _VERSION, 0).alias("version")))
-    return F.filter(found, lambda s: s.id.isNotNull())
+    likely = F.filter(F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), _BREAK), lambda s: s.rlike(_HINTS))
 
+    def phrases(sentence: Column) -> Column:
+        return F.transform(F.regexp_extract_all(normal_form(sentence), F.lit(_phrase_pattern()), F.lit(0)), lambda p: F.struct(
+            F.element_at(known, F.regexp_replace(p, rf"(?<![a-uw-z0-9.]){_NUMBER}", "#")).alias("id"),
+            F.regexp_extract(p, rf"(?<![a-uw-z0-9.]){_NUMBER}", 0).alias("version")))
 
-def _lines(sentence: Column) -> Column:
-    """A sentence that runs over several lines, or its lines if the whole is not known."""
-    known = F.array(*[F.lit(words) for words in SENTENCES.values()])
-    return F.when(F.array_contains(known, normal_form(sentence)), F.array(sentence)).otherwise(F.split(sentence, "\n"))
+    def tags(sentence: Column) -> Column:
+        names = F.flatten(F.transform(F.regexp_extract_all(sentence, F.lit(_TAG), F.lit(1)),
+                                      lambda e: F.split(F.regexp_replace(e, r"WITH[ ()]+[\w.+-]+", ""), "[ ()]+")))
+        return F.transform(F.filter(names, lambda n: ~n.isin("", "AND", "OR")),
+                           lambda n: F.struct(F.lit("spdx-tag").alias("id"), n.alias("version")))
+
+    return F.flatten(F.transform(likely, lambda s: F.concat(tags(s), phrases(s))))
 
 
 def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: ``key``, the ``licences`` stated, and ``sentences``, the ids of all known sentences in order.
 
     A licence stated twice is listed once. Sentences that complete no rule
-    show in ``sentences`` only. Null texts state nothing; other columns are
-    not read. Rows that repeat a key each keep a row.
+    show in ``sentences`` only. Null and empty texts state nothing; an empty
+    table gives an empty result; other columns are not read. Rows that repeat
+    a key each keep a row.
     """
+    names = F.create_map(*[F.lit(x) for name, ids in reversed(RULES) for x in ("".join(f" {i}@" for i in ids), name)])
+    # The ids as one string, each as " id@version", from which the rules cut their sentences.
+    found = F.array_join(F.transform("found", lambda s: F.concat(F.lit(" "), s.id, F.lit("@"), s.version)), "")
+    rules = sorted(("".join(rf" {i}@\S*" for i in ids) for _, ids in RULES), key=lambda rule: -rule.count("@"))
+    met = F.regexp_extract_all(found, F.lit("|".join(rules)), F.lit(0))
+    licences = F.transform(met, lambda m: F.replace(F.element_at(names, F.regexp_replace(m, r"@\S*", "@")), F.lit("#"),
+                                                    F.regexp_extract(m, r"@(\S+)", 1)))
     rows = docs.select(F.col(key), recognise(text).alias("found"))
-    # The ids as one string, each as " id@version ", from which rules cut their sentences.
-    left = F.array_join(F.transform("found", lambda s: F.concat(F.lit(" "), s.id, F.lit("@"), s.version, F.lit(" "))), "")
-    rows = rows.select(key, "found", left.alias("left"), F.array().cast("array<string>").alias("licences"))
-    some = F.size("found") > 0
-    for name, sentences in RULES:
-        rule = "".join(rf" {sentence}@(\S*) " for sentence in sentences)
-        head, _, tail = name.partition("#")
-        place = next((i for i, sentence in enumerate(sentences, 1) if "#" in SENTENCES[sentence]), 1)
-        versions = F.regexp_extract_all("left", F.lit(rule), F.lit(place))
-        named = F.transform(versions, lambda v: F.concat(F.lit(head), v, F.lit(tail)) if "#" in name else F.lit(name))
-        rows = rows.select(key, "found", F.when(some, F.regexp_replace("left", rule, " | ")).otherwise(F.lit("")).alias("left"),
-                           F.when(some, F.concat("licences", named)).otherwise(F.col("licences")).alias("licences"))
-    return rows.select(key, F.array_sort(F.array_distinct("licences")).alias("licences"), F.col("found.id").alias("sentences"))
+    return rows.select(key, F.array_sort(F.array_distinct(licences)).alias("licences"), F.col("found.id").alias("sentences"))

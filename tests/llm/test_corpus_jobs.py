@@ -137,6 +137,23 @@ def test_licences_are_found_in_their_original_wording(spark):
     assert found == {i: [name] for i, (name, _) in enumerate(LICENCE_NOTICES)}
 
 
+def test_licences_in_comments_tags_and_longer_sentences(spark):
+    apache = next(notice for name, notice in LICENCE_NOTICES if name == "Apache-2.0")
+    marked = [apache.replace("\n", "\n" + mark) for mark in ("# ", "// ", " * ", "-- ")]
+    rows = [(0, ["Apache-2.0"], mark) for mark in marked] + [
+        (1, ["MIT"], "# SPDX-License-Identifier: MIT\nimport os"),
+        (2, ["Apache-2.0", "GPL-2.0-only"], "/* spdx-license-identifier: (GPL-2.0-only WITH Linux-syscall-note) OR Apache-2.0 */"),
+        (3, ["MIT"], "It is licensed under the MIT license."),
+        (4, [], "It is not licensed under the MIT license."),
+        (5, ["Apache-2.0"], "Copyright 2020 A. Nobody\nLicensed under the Apache License,\nVersion 2.0"),
+        (6, ["GPL-3"], "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nPreamble"),
+        (7, [], "Unlicensed under the MIT licenses"), (8, ["EPL-2.0"], "made available under the terms of the Eclipse Public License v2.0")]
+    docs = spark.createDataFrame([(i, text, "x", names) for i, names, text in rows],
+                                 "doc_id long, text string, found string, licences array<string>")
+    assert ordered(scan_licences(docs).select("doc_id", "licences").collect()) == ordered([r[:2] for r in rows])
+    assert scan_licences(docs.filter("false")).collect() == []
+
+
 def test_rollups_take_each_batch_once(spark):
     schema = "op string, key long, source string, lang string, version string, tokens long"
     change = lambda *rows: spark.createDataFrame(rows, schema)
