@@ -1,11 +1,12 @@
 """Keyed table maintenance: ordered index, create, update and delete changes.
 
 ``apply_changes(snapshot, changes)`` gives a new snapshot and one outcome
-per change. An outcome depends on the earlier changes of the same id, so
-each touched id's changes are applied in sequence order; ids without
-changes never leave the JVM (they are carried over by an anti-join), and
-only the touched documents meet their changes, in one sorted Arrow-batched
-pass per partition.
+per change. An outcome depends on the earlier changes of the same id, but
+only through running values: whether the document exists (the last change
+that settled it), each field (its last assignment) and the version (a count
+of effective changes). Each is a running aggregate over stretches of ``seq``,
+so the changes of one busy id are spread over many tasks. Ids without changes
+are carried over by an anti-join.
 
 Outcomes (result, status): index -> updated 200 / created 201; create ->
 conflict 409 / created 201; update -> not_found 404, noop 200 (nothing
@@ -18,134 +19,140 @@ with their last version.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-def _clean(v):
-    if isinstance(v, np.ndarray):
-        return [_clean(x) for x in v.tolist()]
-    if isinstance(v, list):
-        return [_clean(x) for x in v]
-    if v is None or (isinstance(v, float) and math.isnan(v)):
-        return None
-    if isinstance(v, np.generic):
-        return v.item()
-    return v
-
-
-class _Document:
-    """The state of one id while its changes are applied in order."""
-
-    def __init__(self, doc: dict | None, value_cols: Sequence[str]):
-        self.value_cols = list(value_cols)
-        self.exists = doc is not None and not doc.get("deleted")
-        self.version = int(doc["version"]) if doc is not None else 0
-        self.values = {c: doc.get(c) for c in value_cols} if self.exists else {c: None for c in value_cols}
-
-    def apply(self, ch: dict) -> tuple[str, int, int | None]:
-        """Apply one change; return (result, status, version after it)."""
-        op = ch["op"]
-        if op == "index":
-            result = ("updated", 200) if self.exists else ("created", 201)
-            self.exists, self.version = True, self.version + 1
-            self.values = {c: ch.get(c) for c in self.value_cols}
-            return (*result, self.version)
-        if op == "create":
-            if self.exists:
-                return "conflict", 409, self.version
-            self.exists, self.version = True, self.version + 1
-            self.values = {c: ch.get(c) for c in self.value_cols}
-            return "created", 201, self.version
-        if op == "update":
-            if not self.exists:
-                return "not_found", 404, None
-            new = dict(self.values)
-            for f in ch.get("fields") or []:
-                if f in new:
-                    new[f] = ch.get(f)
-            if new == self.values:
-                return "noop", 200, self.version
-            self.values, self.version = new, self.version + 1
-            return "updated", 200, self.version
-        if op == "delete":
-            if not self.exists:
-                return "not_found", 404, None
-            self.exists, self.version = False, self.version + 1
-            return "deleted", 200, self.version
-        return "invalid", 400, (self.version if self.exists else None)
-
-    def final(self, id_col: str, key, keep_deleted: bool) -> dict | None:
-        if self.exists:
-            return {id_col: key, "version": self.version, "deleted": False, **self.values}
-        return {id_col: key, "version": self.version, "deleted": True} if keep_deleted and self.version else None
+
+from lumenflow.operators.ordered import running_aggregates
+
+# A row's place among those of its id: the stretch of seq, then the number within it.
+_STRETCH, _PLACE = "_stretch", "_place"
+# The stretch of stored documents, before that of any change.
+_STORED = -(2**62)
+EFFECTIVE = ("created", "updated", "deleted")
+
+
+def _value_columns(snapshot: DataFrame, id_col: str) -> list[str]:
+    return [c for c in snapshot.columns if c not in (id_col, "version", "deleted")]
+
+
+def _touched(snapshot: DataFrame, changes: DataFrame, id_col: str, how: str) -> DataFrame:
+    ids = changes.select(F.col(id_col).alias("_id")).distinct()
+    return snapshot.join(ids, snapshot[id_col].eqNullSafe(ids["_id"]), how)
+
+
+def _last(value: Column, where: Column) -> tuple[str, Column]:
+    """The running aggregate of the latest ``value`` among the rows that ``where`` names."""
+    return "max", F.when(where, F.struct(_STRETCH, _PLACE, value.alias("value")))
+
+
+def document_states(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_id", seq: str = "seq",
+                    carry: Sequence[str] = (), stretch: int = 65_536) -> DataFrame:
+    """Every touched document as stored and after each of its changes.
+
+    One row per change, and one with a null ``op`` per stored document:
+    ``id_col``, ``seq``, ``op``, the columns ``carry`` of the change,
+    ``result``, ``status``, ``was`` and ``present`` (whether the document
+    exists before and after it), ``version`` and the document's values, null
+    while it does not exist. Of stored rows that repeat an id the one with the
+    greatest version counts. ``stretch`` is how much of ``seq`` one task takes
+    of an id at a time.
+    """
+    values = _value_columns(snapshot, id_col)
+    here = ~F.coalesce("deleted", F.lit(False)) if "deleted" in snapshot.columns else F.lit(True)
+    types = {f.name: f.dataType for f in changes.schema.fields}
+    stored = (_touched(snapshot, changes, id_col, "left_semi").groupBy(id_col)
+              .agg(F.max(F.struct(F.col("version").cast("long").alias("_step"), here.alias("_here"), *values)).alias("_doc"))
+              .select(id_col, "_doc.*", F.lit(_STORED).alias(_STRETCH),
+                      *[F.lit(None).cast(types[c]).alias(c) for c in (seq, "op", "fields", *carry)]))
+    new = changes.select(
+        id_col, seq, "op", "fields", *carry, F.lit(None).cast("long").alias("_step"), F.lit(None).cast("boolean").alias("_here"),
+        F.coalesce(F.floor(F.col(seq) / stretch).cast("long"), F.lit(_STORED + 1)).alias(_STRETCH),
+        *[F.col(c).cast(snapshot.schema[c].dataType).alias(c) for c in values])
+    number = F.row_number().over(Window.partitionBy(id_col, _STRETCH).orderBy(seq, "op", "fields", *values))
+    # Stored, as each running value reads its input twice.
+    rows = stored.unionByName(new).withColumn(_PLACE, number).checkpoint()
+
+    op, is_stored = F.col("op"), F.col(_STRETCH) == _STORED
+    order = [F.col(_PLACE)]
+    settled = F.when(is_stored, F.col("_here")).when(op.isin("index", "create"), True).when(op == "delete", False)
+    rows = running_aggregates(rows, [id_col], order, _STRETCH, {"_was": _last(settled, settled.isNotNull())}, exclusive=True)
+    rows = rows.withColumn("was", F.coalesce("_was.value", F.lit(False))).drop("_was")
+    was = F.col("was")
+
+    def assigns(c: str) -> Column:
+        named = F.coalesce(F.array_contains("fields", c), F.lit(False))
+        return F.coalesce(F.when(is_stored, F.col("_here")).when(op == "index", True).when(op == "create", ~was)
+                          .when(op == "update", was & named), F.lit(False))
+
+    before = {f"_old_{i}": _last(F.col(c), assigns(c)) for i, c in enumerate(values)}
+    rows = running_aggregates(rows, [id_col], order, _STRETCH, before, exclusive=True) if values else rows
+    changed = F.lit(False)
+    for i, c in enumerate(values):
+        changed = changed | (assigns(c) & ~F.col(c).eqNullSafe(F.col(f"_old_{i}.value")))
+    result = (F.when(is_stored, F.lit(None))
+              .when(op == "index", F.when(was, "updated").otherwise("created"))
+              .when(op == "create", F.when(was, "conflict").otherwise("created"))
+              .when(op == "update", F.when(~was, "not_found").when(changed, "updated").otherwise("noop"))
+              .when(op == "delete", F.when(was, "deleted").otherwise("not_found"))
+              .otherwise("invalid"))
+    present = F.coalesce(settled, was)
+    after = [F.when(present, F.when(assigns(c), F.col(c)).otherwise(F.col(f"_old_{i}.value"))).alias(c)
+             for i, c in enumerate(values)]
+    rows = rows.withColumn("result", result).select(
+        id_col, seq, "op", *carry, _STRETCH, _PLACE, "result", "was", present.alias("present"), *after,
+        F.when(is_stored, F.coalesce("_step", F.lit(0))).otherwise(F.col("result").isin(*EFFECTIVE).cast("long")).alias("_step"))
+    rows = running_aggregates(rows.checkpoint(), [id_col], order, _STRETCH, {"version": ("sum", "_step")})
+    found = F.col("result")
+    status = (F.when(found == "created", 201).when(found == "conflict", 409).when(found == "not_found", 404)
+              .when(found == "invalid", 400).when(found.isNotNull(), 200))
+    return rows.withColumn("status", status).drop("_step")
 
 
 def apply_changes(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_id",
                   seq: str = "seq") -> tuple[DataFrame, DataFrame]:
     """Apply ordered changes to a keyed snapshot; return (outcomes, new snapshot).
 
-    The touched documents and their changes are tagged, hash-partitioned by
-    id and sorted by (id, snapshot row first, seq) within partitions; one
-    Arrow-batched pass per partition then walks each id's rows in order,
-    holding only the current document. A hot id's changes are applied by
-    one task, as their order requires.
+    Changes without an id belong to the document without an id. Values must
+    be of types that can be ordered, which leaves out maps.
+    """
+    values = _value_columns(snapshot, id_col)
+    states = document_states(snapshot, changes, id_col, seq)
+    known = F.col("present") | (F.col("result") == "deleted")
+    outcomes = states.filter(F.col(_STRETCH) != _STORED).select(
+        seq, id_col, "op", "result", "status", F.when(known, F.col("version")).alias("version"))
+    last = (states.groupBy(id_col).agg(F.max(F.struct(_STRETCH, _PLACE, "present", "version", *values)).alias("_doc"))
+            .select(id_col, "_doc.*").withColumn("deleted", ~F.col("present")))
+    kept = last.filter("present or version > 0" if "deleted" in snapshot.columns else "present")
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in snapshot.schema.fields]
+    return outcomes, _touched(snapshot, changes, id_col, "left_anti").unionByName(kept.select(*columns))
+
+
+def document_history(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_id", seq: str = "seq",
+                     at: str = "changed_at") -> DataFrame:
+    """Every state of each document with the changes that began and ended it.
+
+    ``from_seq`` and ``from_time`` (the change's column ``at``) are null for
+    documents as stored, ``to_seq`` and ``to_time`` while a state is in force.
     """
-    value_cols = [c for c in snapshot.columns if c not in (id_col, "version", "deleted")]
-    keep_deleted = "deleted" in snapshot.columns
-    touched = changes.select(id_col).distinct()
-    base = snapshot.join(touched, id_col, "left_semi")
-    untouched = snapshot.join(touched, id_col, "left_anti")
-
-    change_types = {f.name: f.dataType for f in changes.schema.fields}
-    docs_tagged = base.select(id_col, F.lit(0).alias("_src"), F.lit(0).cast("long").alias(seq),
-                              F.lit(None).cast("string").alias("op"),
-                              F.lit(None).cast(change_types["fields"]).alias("fields"),
-                              F.col("version").cast("long"),
-                              (F.col("deleted") if keep_deleted else F.lit(False)).alias("deleted"), *value_cols)
-    changes_tagged = changes.select(id_col, F.lit(1).alias("_src"), F.col(seq).cast("long"), "op", "fields",
-                                    F.lit(0).cast("long").alias("version"), F.lit(False).alias("deleted"), *value_cols)
-    rows = (docs_tagged.unionByName(changes_tagged).repartition(id_col)
-            .sortWithinPartitions(id_col, "_src", seq))
-
-    out_fields = [T.StructField("_kind", T.StringType()), T.StructField(seq, T.LongType()),
-                  T.StructField("op", T.StringType()), T.StructField("result", T.StringType()),
-                  T.StructField("status", T.IntegerType()), T.StructField("out_version", T.LongType())]
-    out_schema = T.StructType(out_fields + list(snapshot.schema.fields))
-    names = out_schema.fieldNames()
-
-    def frame(out):
-        f = pd.DataFrame(out, columns=names, dtype=object)
-        return f.where(f.notna(), None)
-
-    def run(batches):
-        key, state = None, None
-        for pdf in batches:
-            out = []
-            for r in pdf.to_dict("records"):
-                r = {c: _clean(v) for c, v in r.items()}
-                if r[id_col] != key:
-                    if state is not None and (last := state.final(id_col, key, keep_deleted)):
-                        out.append({"_kind": "doc", **last})
-                    key, state = r[id_col], _Document(None, value_cols)
-                if r["_src"] == 0:
-                    state = _Document(r, value_cols)
-                    continue
-                result, status, version = state.apply(r)
-                out.append({"_kind": "outcome", seq: r[seq], "op": r["op"], "result": result,
-                            "status": status, "out_version": version, id_col: key})
-            if out:
-                yield frame(out)
-        if state is not None and (last := state.final(id_col, key, keep_deleted)):
-            yield frame([{"_kind": "doc", **last}])
-
-    applied = rows.mapInPandas(run, out_schema)
-    outcomes = applied.where(F.col("_kind") == "outcome").select(
-        seq, id_col, "op", "result", "status", F.col("out_version").alias("version"))
-    changed_docs = applied.where(F.col("_kind") == "doc").select(*snapshot.columns)
-    return outcomes, untouched.unionByName(changed_docs)
+    columns = [id_col, "version", *_value_columns(snapshot, id_col)]
+    states = document_states(snapshot, changes, id_col, seq, [at])
+    # Read backwards, so that the running minimum is the next effective change.
+    effective = F.when(F.col("result").isin(*EFFECTIVE), F.struct(_STRETCH, _PLACE, seq, at))
+    ended = running_aggregates(states.withColumn("_back", -F.col(_STRETCH)), [id_col], [F.col(_PLACE).desc()], "_back",
+                               {"_end": ("min", effective)}, exclusive=True)
+    begins = F.col("present") & (F.col("result").isNull() | F.col("result").isin("created", "updated"))
+    span = [F.col(seq).alias("from_seq"), F.col(at).alias("from_time"),
+            F.col(f"_end.{seq}").alias("to_seq"), F.col(f"_end.{at}").alias("to_time")]
+    untouched = _touched(snapshot, changes, id_col, "left_anti")
+    if "deleted" in snapshot.columns:
+        untouched = untouched.filter("deleted is not true")
+    return untouched.select(*columns).unionByName(ended.filter(begins).select(*columns, *span), allowMissingColumns=True)
+
+
+def documents_as_of(history: DataFrame, seq: int) -> DataFrame:
+    """The documents of a history as they were after change ``seq``."""
+    began = F.col("from_seq").isNull() | (F.col("from_seq") <= seq)
+    return history.filter(began & (F.col("to_seq").isNull() | (F.col("to_seq") > seq))).drop(
+        "from_seq", "from_time", "to_seq", "to_time")

@@ -51,6 +51,13 @@ def apply_profile_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.current_snapshot(spark, root, initial).filter("not deleted").drop("deleted")
 
 
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each profile and when it was in force, written as a table; see ``changes.documents_as_of``."""
+    out = fresh_dir(spark, "profile_history")
+    files.write_snapshot(changes.document_history(docs(spark, data_dir), change_log(spark, data_dir)), out)
+    return files.read_snapshot(spark, out)
+
+
 def profile_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per requested id (the distinct ids of the change log), found or not."""
     wanted = change_log(spark, data_dir).select("doc_id").distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from lumenflow.operators import changes, joins, sequences
@@ -38,6 +40,62 @@ def test_conflict_noop_recreate_and_invalid(spark):
     assert docs == {"1": (7, "new", None), "9": (1, "zed", 5)}
 
 
+def replay(documents, log):
+    """Outcomes and documents after a plain loop over the changes; documents are [version, values or None]."""
+    outcomes = {}
+    for seq, op, key, name, age, fields in log:
+        version, values = documents.get(key, (0, None))
+        new, result = values, "invalid"
+        if op == "index" or op == "create" and values is None:
+            new, result = (name, age), "created" if values is None else "updated"
+        elif op == "create":
+            result = "conflict"
+        elif op in ("update", "delete") and values is None:
+            result = "not_found"
+        elif op == "delete":
+            new, result = None, "deleted"
+        elif op == "update":
+            new = (name if "username" in (fields or []) else values[0], age if "age" in (fields or []) else values[1])
+            result = "noop" if new == values else "updated"
+        version += result in changes.EFFECTIVE
+        documents[key] = (version, new)
+        outcomes[seq] = (result, version if new or result == "deleted" else None)
+    return outcomes
+
+
+def test_changes_of_a_busy_document_equal_their_replay(spark, monkeypatch):
+    # made-up changes, half of them to one document, cut into many stretches
+    rng = random.Random(4)
+    stored = {str(i): (rng.randrange(1, 4), ("ann", i)) for i in range(8)}
+    log = [(seq, rng.choice(["index", "create", "update", "update", "delete", "upsert", None]),
+            rng.choice(["3", "3", str(rng.randrange(12)), None]), rng.choice(["ann", "bob", None]), rng.choice([1, 2, None]),
+            rng.choice([None, [], ["age"], ["username", "other"]])) for seq in range(-200, 200)]
+    snap = spark.createDataFrame([(k, v, *values) for k, (v, values) in stored.items()], DOC_SCHEMA)
+    ch = spark.createDataFrame([(s, op, k, n, a, f) for s, op, k, n, a, f in log], CHANGE_SCHEMA)
+    monkeypatch.setattr(changes.document_states, "__defaults__", ("doc_id", "seq", (), 7))
+    outcomes, new = changes.apply_changes(snap, ch)
+    middle = dict(stored)
+    replay(middle, [c for c in log if c[0] <= 20])
+    assert {r.seq: (r.result, r.version) for r in outcomes.collect()} == replay(stored, log)
+    alive = lambda documents: {k: (v, *values) for k, (v, values) in documents.items() if values}
+    kept = lambda rows: {r.doc_id: (r.version, r.username, r.age) for r in rows.collect()}
+    assert kept(new) == alive(stored)
+
+    history = changes.document_history(snap, ch.withColumn("changed_at", -F.col("seq"))).checkpoint()
+    assert kept(history.filter("to_seq is null")) == alive(stored)
+    assert kept(changes.documents_as_of(history, 20)) == alive(middle)
+    assert history.filter("from_time != -from_seq or to_time != -to_seq or to_seq <= from_seq").count() == 0
+    assert new.count() == len(alive(stored)) and history.groupBy("doc_id", "from_seq").count().filter("count > 1").count() == 0
+
+
+def test_changes_to_nothing_and_no_changes(spark):
+    snap = spark.createDataFrame([("1", 4, "ann", 30)], DOC_SCHEMA)
+    ch = spark.createDataFrame([(1, "index", "2", "bob", 3, None)], CHANGE_SCHEMA)
+    outcomes, new = changes.apply_changes(snap, ch.filter("false"))
+    assert outcomes.collect() == [] and new.collect() == snap.collect()
+    assert [tuple(r) for r in changes.apply_changes(snap.filter("false"), ch)[1].collect()] == [("2", 1, "bob", 3)]
+
+
 def test_failure_triples_respect_event_time_not_arrival(spark):
     # user_1 fails at 2, 3, 5; user_2 fails at 4, 7, 8 and succeeds at 6, the success arriving last
     rows = [("user_1", "ip", "fail", 2000), ("user_1", "ip", "fail", 3000), ("user_2", "ip", "fail", 4000),
