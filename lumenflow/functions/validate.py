@@ -36,6 +36,31 @@ IPV6_PATTERN = ("^(?:"
                 + ")$")
 
 
+# Two or more labels joined by dots, each of letters, digits and inner hyphens, the last of two or more letters.
+DOMAIN_PATTERN = r"(?:[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?\.)+[A-Za-z]{2,}"
+URL_PATTERN = rf"^(?:[Hh][Tt][Tt][Pp][Ss]?|[Ff][Tt][Pp])://{DOMAIN_PATTERN}(?::[0-9]+)?(?:[/?#][^\s]*)?\z"
+
+
+def is_integer(col: Column) -> Column:
+    """An optional sign and digits, within 32 bits."""
+    number = F.when(col.rlike(r"^[+-]?[0-9]+\z"), F.regexp_replace(col, r"^([+-]?)0+(?=[0-9])", "$1"))
+    return number.try_cast("int").isNotNull()
+
+
+def is_date(col: Column) -> Column:
+    """A day of the calendar as dd/MM/yyyy."""
+    return F.when(col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_timestamp(col, F.lit("dd/MM/yyyy"))).isNotNull()
+
+
+def has_domain(col: Column) -> Column:
+    """The text after the last "@" is a domain."""
+    return col.rlike(rf"@{DOMAIN_PATTERN}\z")
+
+
+def is_url(col: Column) -> Column:
+    return col.rlike(URL_PATTERN)
+
+
 def is_email(col: Column) -> Column:
     return col.rlike(EMAIL_PATTERN)
 
@@ -65,6 +90,21 @@ def format_report(items: Sequence[tuple[str, str, str, DataFrame]]) -> DataFrame
     return out
 
 
+def audit_formats(df: DataFrame, table: str, checks: Sequence[tuple[str, str, Column]]) -> DataFrame:
+    """Blank, valid and invalid values per check ``(column, name, holds)``, counted in one scan of ``df``.
+
+    Null values and those of white space alone are blank, whatever the check says.
+    """
+    counts = []
+    for column, name, holds in checks:
+        blank = F.coalesce(F.col(column).cast("string").rlike(r"^\s*\z"), F.lit(True))
+        holds = F.coalesce(holds, F.lit(False))
+        counts.append(F.struct(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(name).alias("check_name"),
+            F.count_if(blank).alias("blank"), F.count_if(~blank & holds).alias("valid"), F.count_if(~blank & ~holds).alias("invalid")))
+    return df.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def violations(df: DataFrame, id_col: str, rules: Sequence[tuple[str, Column, Column]]) -> DataFrame:
     """One row per (record, broken rule): ``rules`` are (name, holds, offending value)."""
     found = F.array_compact(F.array(*[

@@ -7,8 +7,10 @@ partitioning. Heavy keys are split into time buckets (see ``ordered``).
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,44 +133,84 @@ def follow_up_timers(df: DataFrame, key: str, ts: str, delay_ms: int = 10_000) -
             .select(key, F.timestamp_millis("_fire").alias("fire_time"), "views"))
 
 
-_PERIODIC_SCHEMA = T.StructType([T.StructField("user_name", T.StringType()),
-                                 T.StructField("fire_ms", T.LongType()),
-                                 T.StructField("cnt", T.LongType())])
-
-
 def periodic_count(df: DataFrame, key: str, ts: str, period_ms: int = 10_000) -> DataFrame:
     """Per key, a timer armed by a record ``period_ms`` after it (if none is pending).
 
     Each firing reports the key's cumulative record count at that instant;
-    the count never resets. Arming depends on the previous firing, so each
-    key's times are walked in order: rows are reduced to (key, time),
-    partitioned by key and sorted within partitions, and one Arrow-batched
-    pass per partition walks them, keeping only the pending firing and the
-    count (constant memory, however many records a key has).
+    the count never resets. A key's time is cut into stretches of six
+    periods, each worked out apart: for every timer that may be pending at
+    its start, which one it leaves pending. One light pass per key then
+    carries the pending timer through these short tables, and each stretch
+    lists its firings. Records without a time are left out; those without a
+    key form a group of their own.
     """
-    slim = (df.select(F.col(key).cast("string").alias("user_name"), F.col(ts).cast("long").alias("_t"))
-            .repartition("user_name").sortWithinPartitions("user_name", "_t"))
-
-    def run(batches):
-        current, pending, count = None, None, 0
+    width = 6 * period_ms
+    slim = df.filter(F.col(ts).isNotNull()).select(F.col(key).alias("_k"), F.col(ts).cast("long").alias("_t"))
+    slim = slim.withColumn(_B, F.floor(F.col("_t") / width).cast("long"))
+    # At most one time per millisecond of a stretch, however many records a key has.
+    stretches = slim.groupBy("_k", _B).agg(F.array_sort(F.collect_set("_t")).alias("_times")).checkpoint()
+
+    @F.pandas_udf("array<struct<before long, leaves long>>")
+    def handovers(times: pd.Series) -> pd.Series:
+        return times.map(lambda t: _handovers(np.asarray(t), period_ms, width))
+
+    @F.pandas_udf("array<long>")
+    def firings(times: pd.Series, pending: pd.Series) -> pd.Series:
+        return pd.Series([_firings(t, p, period_ms) for t, p in zip(times, pending)])
+
+    def carry(batches):
+        last, pending = None, 0
         for pdf in batches:
-            out = []
-            for k, t in zip(pdf["user_name"].tolist(), pdf["_t"].tolist()):
-                if k != current:
-                    if current is not None:
-                        out.append((current, pending, count))
-                    current, pending, count = k, None, 0
-                if pending is not None and t > pending:
-                    out.append((current, pending, count))
-                    pending = None
-                if pending is None:
-                    pending = t + period_ms
-                count += 1
-            if out:
-                yield pd.DataFrame(out, columns=_PERIODIC_SCHEMA.fieldNames())
-        if current is not None:
-            yield pd.DataFrame([(current, pending, count)], columns=_PERIODIC_SCHEMA.fieldNames())
-
-    out = slim.mapInPandas(run, _PERIODIC_SCHEMA)
-    return out.select(F.col("user_name").alias(key), F.timestamp_millis("fire_ms").alias("fire_time"),
-                      F.col("cnt").cast("long"))
+            entries = []
+            for k, missing, stretch, steps in zip(pdf["_k"], pdf["_k"].isna(), pdf[_B], pdf["_steps"]):
+                here = (None if missing else k, stretch)
+                if last != (here[0], stretch - 1):
+                    pending = _NO_TIMER
+                entries.append(pending)
+                pending = next((s["leaves"] for s in steps if pending < s["before"]), _NO_TIMER)
+                last = here
+            yield pdf[["_k", _B]].assign(_pending=entries)
+
+    steps = stretches.select("_k", _B, handovers("_times").alias("_steps")).repartition("_k").sortWithinPartitions("_k", _B)
+    kind = slim.schema["_k"].dataType
+    entries = steps.mapInPandas(carry, T.StructType([T.StructField("_k", kind), T.StructField(_B, T.LongType()),
+                                                     T.StructField("_pending", T.LongType())]))
+    entries = entries.select(F.col("_k").alias("_key"), F.col(_B).alias("_stretch"), "_pending")
+    fired = (stretches.join(entries, F.col("_k").eqNullSafe(F.col("_key")) & (F.col(_B) == F.col("_stretch")))
+             .select("_k", F.explode(firings("_times", "_pending")).alias("_t"))
+             .select("_k", "_t", F.floor(F.col("_t") / width).cast("long").alias(_B), F.lit(0).alias("_one")))
+    # A record at the instant of a firing counts.
+    counted = running_aggregates(slim.withColumn("_one", F.lit(1)).unionByName(fired), ["_k"],
+                                 [F.col("_t"), F.col("_one").desc()], _B, {"cnt": ("sum", "_one")})
+    return counted.filter("_one = 0").select(F.col("_k").alias(key), F.timestamp_millis("_t").alias("fire_time"),
+                                             F.col("cnt").cast("long"))
+
+
+# Earlier than any time, for "no timer is pending".
+_NO_TIMER = -(2**62)
+
+
+def _handovers(times: np.ndarray, period: int, width: int) -> list[dict]:
+    """For timers pending at the start of a stretch: one that fires ``before`` a time leaves the timer ``leaves``.
+
+    ``times`` are the sorted times of the stretch. The first step that fits counts.
+    """
+    if len(times) == 1:
+        return [{"before": int(times[0]), "leaves": int(times[0]) + period}]
+    following = np.searchsorted(times, times + period, side="right")
+    start = times[0] // width * width
+    # Records up to the first after any timer that may still be pending.
+    last = np.arange(min(len(times), np.searchsorted(times, start + period) + 1))
+    while (more := following[last] < len(times)).any():
+        last = np.where(more, following[last], last)
+    ends = np.append(last[1:] != last[:-1], True)
+    return [{"before": int(t), "leaves": int(times[i]) + period} for t, i in zip(times[:len(last)][ends], last[ends])]
+
+
+def _firings(times: list[int], pending: int, period: int) -> list[int]:
+    """The timers that the records of one stretch arm, given the one pending at its start."""
+    fired = []
+    while (i := bisect_right(times, pending)) < len(times):
+        pending = int(times[i]) + period
+        fired.append(pending)
+    return fired

@@ -172,3 +172,16 @@ def test_define_table_and_insert_into(spark):
     tables.insert_into(df, name)
     tables.insert_into(df, name)
     assert spark.table(name).count() == 4
+
+
+def test_format_checks_on_odd_values(spark):
+    # made-up values at the edge of each format
+    cases = {
+        validate.is_integer: ({"0", "-2147483648", "+2147483647", "0" * 50 + "7"}, {"2147483648", "1.0", "1\n", "", "+", "9" * 60, " 1"}),
+        validate.is_date: ({"29/02/2024", "01/01/1999"}, {"29/02/2023", "1/1/1999", "31/04/2024", "2024/01/01", "00/01/2024"}),
+        validate.has_domain: ({"a@b.co", "x@y@b-1.example.org", "@b.co"}, {"b.co", "a@b", "a@-b.co", "a@b.co@", "a@b.c", "a@b.co\n", "a@b..co"}),
+        validate.is_url: ({"HTTP://b.co", "ftp://b.co:21/x?y#z", "https://b.co#"}, {"b.co", "http://b", "http://b.co:x", "http://b.co/a b", "file://b.co", "http://b.co\n"}),
+    }
+    for check, (good, bad) in cases.items():
+        df = spark.createDataFrame([(v,) for v in good | bad], "v string")
+        assert {r.v for r in df.filter(check(F.col("v"))).collect()} == good, check.__name__

@@ -50,6 +50,25 @@ def test_running_leader_newer_record_wins_ties(spark):
     assert out == {1: ("a", 1), 2: ("b", 1), 3: ("b", 2), 4: ("a", 2)}
 
 
+def test_periodic_count_of_a_busy_key_equals_a_plain_loop(spark):
+    # made-up views: one key in every stretch of time, times before 1970, ties, and views exactly a period apart
+    rng = random.Random(6)
+    views = [("bot", rng.randrange(-300_000, 300_000)) for _ in range(3000)] + [("exact", i * 10_000) for i in range(40)]
+    views += [(rng.choice(["a", "b", None]), rng.randrange(0, 400_000)) for _ in range(90)] + [("twice", 5), ("twice", 5)]
+    expected = []
+    for key in {k for k, _ in views}:
+        times = sorted(t for k, t in views if k == key)
+        fire = None
+        for t in times:
+            if fire is None or t > fire:
+                fire = t + 10_000
+                expected.append((str(key), fire, sum(x <= fire for x in times)))
+    df = spark.createDataFrame(views + [("untimed", None)], "cnt string, ts_ms long")
+    found = analytic.periodic_count(df.withColumnRenamed("cnt", "who"), "who", "ts_ms")
+    got = found.selectExpr("string(who)", "unix_millis(fire_time)", "cnt").collect()
+    assert sorted((str(k), t, n) for k, t, n in got) == sorted(expected)
+
+
 def test_periodic_count_arms_after_each_firing(spark):
     v = spark.createDataFrame([("u", t) for t in [0, 3000, 10000, 10001, 25000]], "user_name string, ts_ms long")
     out = sorted((r.fire_time.timestamp() * 1000, r.cnt) for r in analytic.periodic_count(v, "user_name", "ts_ms").collect())
