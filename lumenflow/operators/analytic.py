@@ -178,10 +178,11 @@ def periodic_count(df: DataFrame, key: str, ts: str, period_ms: int = 10_000) ->
     entries = entries.select(F.col("_k").alias("_key"), F.col(_B).alias("_stretch"), "_pending")
     fired = (stretches.join(entries, F.col("_k").eqNullSafe(F.col("_key")) & (F.col(_B) == F.col("_stretch")))
              .select("_k", F.explode(firings("_times", "_pending")).alias("_t"))
-             .select("_k", "_t", F.floor(F.col("_t") / width).cast("long").alias(_B), F.lit(0).alias("_one")))
+             .select("_k", "_t", F.lit(0).alias("_one")))
     # A record at the instant of a firing counts.
-    counted = running_aggregates(slim.withColumn("_one", F.lit(1)).unionByName(fired), ["_k"],
-                                 [F.col("_t"), F.col("_one").desc()], _B, {"cnt": ("sum", "_one")})
+    instants = slim.select("_k", "_t", F.lit(1).alias("_one")).unionByName(fired)
+    counted = running_aggregates(_bucketed(instants, "_t", HOUR_MS), ["_k"], [F.col("_t"), F.col("_one").desc()], _B,
+                                 {"cnt": ("sum", "_one")})
     return counted.filter("_one = 0").select(F.col("_k").alias(key), F.timestamp_millis("_t").alias("fire_time"),
                                              F.col("cnt").cast("long"))
 

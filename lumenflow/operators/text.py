@@ -175,21 +175,17 @@ def strip_html(text):
 
 
 def analyze_corpus(docs: DataFrame, id_col: str, strip_tags: bool = True,
-                   stop_words: Sequence[str] = ENGLISH_STOP_WORDS, synonyms: DataFrame | None = None,
-                   max_synonyms: int = 100_000) -> DataFrame:
+                   stop_words: Sequence[str] = ENGLISH_STOP_WORDS, synonyms: DataFrame | None = None) -> DataFrame:
     """Char filter, standard tokenizer, then lower-case, stop-word and synonym filters, in that order.
 
     ``synonyms`` is a ``(term, synonym)`` table; each synonym is added at its
-    term's position. The table is broadcast after checking it has at most
-    ``max_synonyms`` rows, and joined normally beyond that.
+    term's position.
     """
     if strip_tags:
         docs = docs.withColumn("text", strip_html(F.col("text")))
     toks = remove_stopwords(tokenize_standard(docs, id_col), stop_words)
     if synonyms is None:
         return toks
-    small = synonyms.limit(max_synonyms + 1).count() <= max_synonyms
-    syn = F.broadcast(synonyms) if small else synonyms
-    extra = toks.join(syn, "term").select(id_col, "field", F.col("synonym").alias("term"), "position",
+    extra = toks.join(synonyms, "term").select(id_col, "field", F.col("synonym").alias("term"), "position",
                                           "start_offset", "end_offset", F.lit("SYNONYM").alias("type"))
     return toks.unionByName(extra)
