@@ -188,6 +188,19 @@ def test_phrase_corrections_weigh_every_candidate(spark):
     assert got == want and got[1][0] == "green barns"
 
 
+def test_phrase_corrections_shuffle_no_more_for_longer_phrases(spark):
+    from lumenflow.operators import suggest
+    vocab = spark.createDataFrame([("green", 5), ("barns", 3)], "term string, df long")
+    tokens = spark.createDataFrame([(1, "body", 0, "green"), (1, "body", 1, "barns")], "id long, field string, position int, term string")
+
+    def joins(phrase):
+        asked = spark.createDataFrame([(1, phrase)], "phrase_id long, phrase string")
+        out = suggest.suggest_phrases(vocab, tokens, "id", "body", asked)
+        return out._jdf.queryExecution().optimizedPlan().toString().count("Join")
+
+    assert joins("green barnx") == joins("green barnx green barnx green barnx")
+
+
 def test_prefix_completion_within_context(spark):
     from lumenflow.operators import suggest
     entries = spark.createDataFrame([("1", "star wars", ["movies"], 5), ("2", "starbucks", ["coffee"], 9),
