@@ -1,86 +1,105 @@
 """Custom keyed state on streams: events released per key in event-time order.
 
-Rows reach a stateful function in arrival order. ``ordered_runs`` keeps each
-key's not-yet-released events in state and releases them, sorted by
-(event time, tie columns), once the watermark has passed them, so a late
-event still lands in its place. Released events drive a small run detector
-that counts consecutive matching events and emits the end of each run of
-``n`` (runs overlap: n + 1 matches in a row give two). The buffer holds
-only the events within the watermark delay, and the run state is two
-remembered events. Each key's event-time timeout is its earliest pending
-event, so the key is woken (in a no-data batch if need be) as soon as the
-watermark passes it.
+Rows reach a stateful function in arrival order. Login runs, user profiles
+and order deadlines keep the events that are not yet released in state and
+release them, sorted by (event time, tie columns), once the watermark has
+passed them, so a late event still lands in its place. Keys share buckets:
+one call handles all keys of a bucket with column operations, as a call per
+key costs far more than the few events it brings. What released events leave
+behind is small (the failures of an open run, a user's counts per url). Each
+bucket's event-time timeout is its earliest pending event or deadline, so it
+is woken (in a no-data batch if need be) as soon as the watermark passes it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("buf_ts", T.ArrayType(T.LongType())), T.StructField("buf_ip", T.ArrayType(T.StringType())),
-    T.StructField("buf_type", T.ArrayType(T.StringType())), T.StructField("run", T.LongType()),
-    T.StructField("prev_ts", T.ArrayType(T.LongType())), T.StructField("prev_ip", T.ArrayType(T.StringType())),
-])
+from lumenflow.operators.sequences import normalized
 
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("first_ts", T.LongType()),
-    T.StructField("second_ts", T.LongType()), T.StructField("third_ts", T.LongType()),
-    T.StructField("ip", T.StringType()),
-])
+# One call serves all keys of a bucket, so its rows should stay a small part of what a task can hold.
+BUCKETS = 512
 
+OUTPUT_SCHEMA = "user_id string, first_ts long, second_ts long, third_ts long, ip string"
 
-def _sort_key(ts, ip, typ):
-    return (ts, ip is not None, ip or "", typ is not None, typ or "")
-
-
-def _failure_runs(key, pdfs: Iterator[pd.DataFrame], state: GroupState, n: int = 3):
-    user = key[0]
-    if state.exists:
-        buf_ts, buf_ip, buf_type, run, prev_ts, prev_ip = state.get
-        buf = list(zip(buf_ts, buf_ip, buf_type))
-        prev = list(zip(prev_ts, prev_ip))
-    else:
-        buf, run, prev = [], 0, []
-    for pdf in pdfs:
-        buf.extend(zip(pdf["ts_ms"].tolist(), pdf["ip"].tolist(), pdf["event_type"].tolist()))
-    buf = [(int(t), None if i is None or i != i else i, None if e is None or e != e else e) for t, i, e in buf]
-    watermark = state.getCurrentWatermarkMs()
-    buf.sort(key=lambda r: _sort_key(*r))
-    ready = [r for r in buf if r[0] <= watermark]
-    keep = [r for r in buf if r[0] > watermark]
-    out = []
-    for ts, ip, typ in ready:
-        if typ is not None and typ.strip().lower() == "fail":
-            run += 1
-            prev = (prev + [(ts, ip)])[-n:]
-            if run >= n:
-                out.append((user, prev[0][0], prev[1][0], prev[2][0], prev[2][1]))
-        else:
-            run, prev = 0, []
-    state.update((([r[0] for r in keep]), [r[1] for r in keep], [r[2] for r in keep], run,
-                  [p[0] for p in prev], [p[1] for p in prev]))
-    if keep:
-        state.setTimeoutTimestamp(min(r[0] for r in keep))
-    yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.fieldNames())
+
+def _packed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _apply_in_buckets(events: DataFrame, key: str, step: Callable, output: str) -> DataFrame:
+    """Run ``step(rows, memory, watermark)`` on buckets of keys, each with the rows it has kept so far.
+
+    ``events`` must carry ``event_time``. The step gets all pending rows of a
+    bucket and returns its output rows, the rows to keep, what it remembers
+    of released rows (a frame or None) and the event time at which the bucket
+    is due again (or None).
+    """
+    names = [c for c in events.columns if c != "event_time"]
+    schema = to_arrow_schema(events.select(*names).schema)
+
+    def run(_, pdfs: Iterator[pd.DataFrame], state: GroupState):
+        pending, remembered = state.get if state.exists else (None, None)
+        parts = [pa.ipc.open_stream(pending).read_all()] if pending else []
+        parts += [pa.Table.from_pandas(pdf[names], schema, preserve_index=False) for pdf in pdfs if len(pdf)]
+        rows = pa.concat_tables(parts or [schema.empty_table()]).to_pandas()
+        memory = pa.ipc.open_stream(remembered).read_all().to_pandas() if remembered else None
+        out, keep, memory, due = step(rows, memory, state.getCurrentWatermarkMs())
+        if len(keep) or memory is not None:
+            state.update((_packed(pa.Table.from_pandas(keep[names], schema, preserve_index=False)) if len(keep) else None,
+                          None if memory is None else _packed(pa.Table.from_pandas(memory, preserve_index=False))))
+            if due is not None:
+                state.setTimeoutTimestamp(int(due))
+        elif state.exists:
+            state.remove()
+        for start in range(0, max(len(out), 1), 10_000):
+            yield out.iloc[start:start + 10_000]
+
+    return (events.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS))).groupBy("_bucket")
+            .applyInPandasWithState(run, output, "pending binary, memory binary", "append", GroupStateTimeout.EventTimeTimeout))
+
+
+def _failure_runs(rows: pd.DataFrame, memory: pd.DataFrame | None, watermark: int):
+    """Ends of three failures in a row; the failures that may still begin such a run are remembered."""
+    rows = rows.drop_duplicates()
+    ready, keep = rows[rows["ts_ms"] <= watermark], rows[rows["ts_ms"] > watermark]
+    ready = ready.sort_values(["user_id", "ts_ms", "ip", "event_type"], na_position="first")
+    ready = ready[["user_id", "ts_ms", "ip", "failed"]].assign(new=True)
+    if memory is not None:
+        ready = pd.concat([memory.assign(new=False), ready]).sort_values("user_id", kind="stable", na_position="first")
+    by_user = ready.groupby("user_id", dropna=False, sort=False)
+    before, first = by_user[["ts_ms", "failed"]].shift(1), by_user[["ts_ms", "failed"]].shift(2)
+    ends = ready["new"] & ready["failed"] & before["failed"].eq(True) & first["failed"].eq(True)
+    out = pd.DataFrame({"user_id": ready["user_id"][ends], "first_ts": first["ts_ms"][ends].astype("int64"),
+                        "second_ts": before["ts_ms"][ends].astype("int64"), "third_ts": ready["ts_ms"][ends], "ip": ready["ip"][ends]})
+    after = by_user["failed"].shift(-1)
+    open_runs = ready["failed"] & (by_user.cumcount(ascending=False) < 2) & (after.isna() | after.eq(True))
+    memory = ready.loc[open_runs, ["user_id", "ts_ms", "ip", "failed"]]
+    return out, keep, memory if len(memory) else None, keep["ts_ms"].min() if len(keep) else None
 
 
 def failure_runs_stream(logins: DataFrame, delay: str = "3 seconds") -> DataFrame:
     """Three consecutive failures per user from a login stream, in event-time order.
 
-    Identical repeated rows are dropped within the watermark first; events
-    later than the watermark delay are dropped by the watermark.
+    Identical repeated rows count once; events later than the watermark
+    delay are dropped by the watermark, and so are later copies of events
+    already released.
     """
-    events = (logins.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
-              .dropDuplicatesWithinWatermark(["user_id", "ip", "event_type", "ts_ms", "received_ms"]))
-    return (events.select("user_id", "ip", "event_type", "ts_ms", "event_time").groupBy("user_id")
-            .applyInPandasWithState(_failure_runs, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    events = logins.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
+    failed = F.coalesce(normalized("event_type") == "fail", F.lit(False)).alias("failed")
+    return _apply_in_buckets(events.select("user_id", "ip", "event_type", "ts_ms", "received_ms", failed, "event_time"),
+                             "user_id", _failure_runs, OUTPUT_SCHEMA)
 
 
 # ------------------------------------------------------ late-tolerant windows
@@ -158,123 +177,69 @@ def late_tolerant_counts_stream(views: DataFrame, delay: str = "2 seconds", size
 
 # ---------------------------------------------------------- keyed profiles
 
-PROFILE_STATE_SCHEMA = T.StructType([
-    T.StructField("buf_id", T.ArrayType(T.LongType())), T.StructField("buf_ts", T.ArrayType(T.LongType())),
-    T.StructField("buf_url", T.ArrayType(T.StringType())),
-    T.StructField("prev_id", T.LongType()), T.StructField("prev_ts", T.LongType()),
-    T.StructField("views", T.LongType()), T.StructField("url_views", T.MapType(T.StringType(), T.LongType())),
-    T.StructField("null_url_views", T.LongType()), T.StructField("first_url", T.StringType()),
-    T.StructField("has_first", T.BooleanType()),
-])
-
-PROFILE_OUTPUT_SCHEMA = T.StructType([
-    T.StructField("view_id", T.LongType()), T.StructField("user_name", T.StringType()),
-    T.StructField("prev_view_id", T.LongType()), T.StructField("views_so_far", T.LongType()),
-    T.StructField("url_views_so_far", T.LongType()), T.StructField("first_url", T.StringType()),
-])
+PROFILE_OUTPUT_SCHEMA = ("view_id long, user_name string, prev_view_id long, views_so_far long, "
+                         "url_views_so_far long, first_url string")
 
 
 def _profiles(ttl_ms: int):
-    def run(key, pdfs, state: GroupState):
-        user = key[0]
-        if state.exists:
-            (b_id, b_ts, b_url, prev_id, prev_ts, views, url_views, null_views, first_url, has_first) = state.get
-            buf = list(zip(b_id, b_ts, b_url))
-            url_views = dict(url_views or {})
-        else:
-            buf, prev_id, prev_ts, views, url_views, null_views, first_url, has_first = [], None, None, 0, {}, 0, None, False
-        for pdf in pdfs:
-            buf.extend(zip(pdf["view_id"].tolist(), pdf["ts_ms"].tolist(), pdf["url"].tolist()))
-        buf = [(int(i), int(t), None if u is None or u != u else u) for i, t, u in buf]
-        watermark = state.getCurrentWatermarkMs()
-        buf.sort(key=lambda r: (r[1], r[0]))
-        ready = [r for r in buf if r[1] <= watermark]
-        keep = [r for r in buf if r[1] > watermark]
-        out = []
-        for vid, ts, url in ready:
-            prev = prev_id if prev_ts is not None and ts - prev_ts <= ttl_ms else None
-            views += 1
-            if url is None:
-                null_views += 1
-                seen = null_views
-            else:
-                url_views[url] = url_views.get(url, 0) + 1
-                seen = url_views[url]
-            if not has_first:
-                first_url, has_first = url, True
-            out.append((vid, user, prev, views, seen, first_url))
-            prev_id, prev_ts = vid, ts
-        state.update(([r[0] for r in keep], [r[1] for r in keep], [r[2] for r in keep], prev_id, prev_ts, views,
-                      url_views, null_views, first_url, has_first))
-        if keep:
-            state.setTimeoutTimestamp(min(r[1] for r in keep))
-        yield pd.DataFrame(out, columns=PROFILE_OUTPUT_SCHEMA.fieldNames())
-    return run
+    def step(rows: pd.DataFrame, memory: pd.DataFrame | None, watermark: int):
+        """Profiles after each released view; per user and url, the views, the first and the last are remembered."""
+        rows = rows.drop_duplicates("view_id")
+        ready, keep = rows[rows["ts_ms"] <= watermark], rows[rows["ts_ms"] > watermark]
+        ready = ready.sort_values(["ts_ms", "view_id"])
+        # remembered views stand before the released ones, each for as many views as it counts
+        new = ready.assign(views=1, first_ts=ready["ts_ms"], first_id=ready["view_id"], new=True)
+        seen = new if memory is None else pd.concat([memory.sort_values(["ts_ms", "view_id"]).assign(new=False), new], ignore_index=True)
+        by_user = seen.groupby("user_name", sort=False)
+        by_url = seen.groupby(["user_name", "url"], dropna=False, sort=False)
+        last = by_user[["ts_ms", "view_id"]].shift(1)
+        firsts = seen.sort_values(["first_ts", "first_id"]).drop_duplicates("user_name").set_index("user_name")["url"]
+        out = pd.DataFrame({
+            "view_id": seen["view_id"], "user_name": seen["user_name"],
+            "prev_view_id": last["view_id"].astype("Int64").where(seen["ts_ms"] - last["ts_ms"] <= ttl_ms),
+            "views_so_far": by_user["views"].cumsum(), "url_views_so_far": by_url["views"].cumsum(),
+            "first_url": seen["user_name"].map(firsts)})[seen["new"]]
+        memory = by_url.agg(views=("views", "sum"), first_ts=("first_ts", "first"), first_id=("first_id", "first"),
+                            ts_ms=("ts_ms", "last"), view_id=("view_id", "last")).reset_index()
+        return out, keep, memory if len(memory) else None, keep["ts_ms"].min() if len(keep) else None
+    return step
 
 
 def keyed_profiles_stream(views: DataFrame, delay: str = "2 hours", ttl_ms: int = 3_600_000) -> DataFrame:
     """Per view, the user's previous view within ``ttl_ms``, running counts and first url.
 
-    Views are de-duplicated by id within the watermark and released per user
+    Views count once by id and are released per user
     in (event time, id) order once the watermark passes them. The state is
-    the pending views, the previous view (expiring after ``ttl_ms`` of event
-    time), the view count, a count per url and the first url.
+    the pending views and, per user and url, the number of views, the first
+    and the last one.
     """
     events = (views.where(F.col("user_name").isNotNull())
-              .withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
-              .dropDuplicatesWithinWatermark(["view_id"]))
-    return (events.select("user_name", "view_id", "ts_ms", "url", "event_time").groupBy("user_name")
-            .applyInPandasWithState(_profiles(ttl_ms), PROFILE_OUTPUT_SCHEMA, PROFILE_STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+              .withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay))
+    return _apply_in_buckets(events.select("user_name", "view_id", "ts_ms", "url", "event_time"), "user_name",
+                             _profiles(ttl_ms), PROFILE_OUTPUT_SCHEMA)
 
 
 # ------------------------------------------------------------ order timeouts
 
-TIMEOUT_STATE_SCHEMA = T.StructType([
-    T.StructField("create_ts", T.LongType()), T.StructField("user_id", T.StringType()),
-    T.StructField("pays", T.ArrayType(T.LongType())), T.StructField("last_ts", T.LongType()),
-])
-
-TIMEOUT_OUTPUT_SCHEMA = T.StructType([
-    T.StructField("order_id", T.StringType()), T.StructField("user_id", T.StringType()),
-    T.StructField("create_ts", T.LongType()), T.StructField("pay_ts", T.LongType()),
-    T.StructField("result", T.StringType()),
-])
+TIMEOUT_OUTPUT_SCHEMA = "order_id string, user_id string, create_ts long, pay_ts long, result string"
 
 
 def _order_deadlines(within_ms: int):
-    def run(key, pdfs, state: GroupState):
-        order = key[0]
-        if state.exists:
-            create_ts, user, pays, last_ts = state.get
-            pays = list(pays or [])
-        else:
-            create_ts, user, pays, last_ts = None, None, [], None
-        for pdf in pdfs:
-            for ts, typ, uid in zip(pdf["ts_ms"].tolist(), pdf["event_type"].tolist(), pdf["user_id"].tolist()):
-                t = (typ or "").strip().lower()
-                ts = int(ts)
-                last_ts = ts if last_ts is None else max(last_ts, ts)
-                if t == "create" and (create_ts is None or (ts, uid) < (create_ts, user)):
-                    create_ts, user = ts, uid
-                elif t == "pay":
-                    pays.append(ts)
-        watermark = state.getCurrentWatermarkMs()
-        if create_ts is not None and watermark >= create_ts + within_ms:
-            in_time = [p for p in pays if create_ts <= p < create_ts + within_ms]
-            pay = min(in_time) if in_time else None
-            state.remove()
-            yield pd.DataFrame([(order, user, create_ts, pay, "paid" if pay is not None else "timeout")],
-                               columns=TIMEOUT_OUTPUT_SCHEMA.fieldNames())
-            return
-        if create_ts is None and last_ts is not None and watermark >= last_ts + within_ms:
-            # events of an order never created are dropped a deadline after the last of them
-            state.remove()
-        else:
-            state.update((create_ts, user, pays, last_ts))
-            state.setTimeoutTimestamp((create_ts if create_ts is not None else last_ts) + within_ms)
-        yield pd.DataFrame([], columns=TIMEOUT_OUTPUT_SCHEMA.fieldNames())
-    return run
+    def step(rows: pd.DataFrame, _, watermark: int):
+        """Results of the orders whose deadline has passed; the events of the others are kept."""
+        creates = rows[rows["action"] == "create"].sort_values(["ts_ms", "user_id"]).drop_duplicates("order_id")
+        created = rows["order_id"].map(creates.set_index("order_id")["ts_ms"])
+        # events of an order never created are dropped a deadline after the last of them
+        deadline = created.fillna(rows.groupby("order_id")["ts_ms"].transform("max")) + within_ms
+        due = deadline <= watermark
+        in_time = due & (rows["action"] == "pay") & (rows["ts_ms"] >= created) & (rows["ts_ms"] < created + within_ms)
+        pays = rows[in_time].groupby("order_id")["ts_ms"].min()
+        out = creates[due[creates.index]]
+        pay_ts = out["order_id"].map(pays).astype("Int64")
+        out = pd.DataFrame({"order_id": out["order_id"], "user_id": out["user_id"], "create_ts": out["ts_ms"], "pay_ts": pay_ts,
+                            "result": pay_ts.notna().map({True: "paid", False: "timeout"})})
+        return out, rows[~due], None, deadline[~due].min() if not due.all() else None
+    return step
 
 
 def order_timeouts_stream(orders: DataFrame, delay: str = "2 hours", within_ms: int = 900_000) -> DataFrame:
@@ -285,9 +250,8 @@ def order_timeouts_stream(orders: DataFrame, delay: str = "2 hours", within_ms:
     of order until then still count; the order's state is then removed.
     """
     events = orders.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
-    return (events.select("order_id", "user_id", "event_type", "ts_ms", "event_time").groupBy("order_id")
-            .applyInPandasWithState(_order_deadlines(within_ms), TIMEOUT_OUTPUT_SCHEMA, TIMEOUT_STATE_SCHEMA,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+    return _apply_in_buckets(events.select("order_id", "user_id", normalized("event_type").alias("action"), "ts_ms", "event_time"),
+                             "order_id", _order_deadlines(within_ms), TIMEOUT_OUTPUT_SCHEMA)
 
 
 # ---------------------------------------------------------- reconciliation

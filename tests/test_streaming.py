@@ -305,3 +305,20 @@ def test_reconciliation_merges_sides_that_arrive_days_apart(spark, monkeypatch):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/payment_events.parquet")
     got = {r.order_id: (r.app_ts, r.third_party_ts, r.result) for r in streams.payment_reconciliation_stream(spark, root).collect()}
     assert got == {"order-1": (1000, 2 * day, "too_late"), "order-2": (3000, 2000, "matched"), "order-8": (day, None, "missing_third_party")}
+
+
+def _stored_states(spark, table, stream, rows, schema):
+    """How many states the stream keeps after taking ``rows`` that all still wait."""
+    root = fresh_dir(spark, f"test_states_{table}")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/src")
+    out = stream(jobs.table_stream(spark, f"{root}/src"), "1 day")
+    jobs.run_available(out.writeStream.format("parquet").option("path", f"{root}/out").outputMode("append"), f"{root}/ck")
+    return spark.read.format("statestore").load(f"{root}/ck").count()
+
+
+def test_order_timeouts_share_state_between_orders(spark):
+    from lumenflow.streaming import state
+    rows = [(f"u{i}", f"order_{i}", "create", 1_717_372_800_000 + i, 0) for i in range(1500)]
+    n = _stored_states(spark, "orders", state.order_timeouts_stream, rows,
+                       "user_id string, order_id string, event_type string, ts_ms long, received_ms long")
+    assert 0 < n <= state.BUCKETS
