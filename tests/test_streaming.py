@@ -322,3 +322,9 @@ def test_order_timeouts_share_state_between_orders(spark):
     n = _stored_states(spark, "orders", state.order_timeouts_stream, rows,
                        "user_id string, order_id string, event_type string, ts_ms long, received_ms long")
     assert 0 < n <= state.BUCKETS
+
+
+def test_keyed_profiles_share_state_between_users(spark):
+    from lumenflow.streaming import state
+    rows = [(i, f"u{i}", "/p", 1_717_372_800_000 + i, 0) for i in range(1500)]
+    assert 0 < _stored_states(spark, "views", state.keyed_profiles_stream, rows, SCHEMA) <= state.BUCKETS
