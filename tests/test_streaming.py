@@ -328,3 +328,12 @@ def test_keyed_profiles_share_state_between_users(spark):
     from lumenflow.streaming import state
     rows = [(i, f"u{i}", "/p", 1_717_372_800_000 + i, 0) for i in range(1500)]
     assert 0 < _stored_states(spark, "views", state.keyed_profiles_stream, rows, SCHEMA) <= state.BUCKETS
+
+
+def test_failure_runs_share_state_between_users(spark):
+    from lumenflow.streaming import state
+    # made-up logins
+    rows = [(f"u{i}", "10.0.0.1", "fail", 1_717_372_800_000 + i, 0) for i in range(1500)]
+    n = _stored_states(spark, "logins", state.failure_runs_stream, rows,
+                       "user_id string, ip string, event_type string, ts_ms long, received_ms long")
+    assert 0 < n <= state.BUCKETS
