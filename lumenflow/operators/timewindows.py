@@ -41,6 +41,29 @@ def hop_aggregate(df: DataFrame, keys: Sequence[str], ts: str, slide: str, size:
     return window_aggregate(df, keys, ts, size, slide, aggs)
 
 
+def sliding_visitors(df: DataFrame, user: str, ts: str, size_s: int, slide_s: int) -> DataFrame:
+    """Rows (``pv``) and distinct users (``uv``) per sliding window; the size is a multiple of the slide.
+
+    Rows are first counted per user and slide. A user counts in a window at
+    the first slide there with a row, which the user's previous slide tells,
+    so users are never copied into each window they fall in. Each user's time
+    is cut into hours; the last slides of an hour are also seen by the next.
+    """
+    n = size_s // slide_s
+    slides = window_aggregate(df, [user], ts, f"{slide_s} seconds").select(
+        user, "cnt", F.floor(F.unix_seconds("window_start") / slide_s).alias("_s"))
+    hour = F.floor(F.col("_s") * slide_s / 3600)
+    seen_by = F.array_distinct(F.array(hour, F.floor((F.col("_s") + n - 1) * slide_s / 3600)))
+    seen = slides.select(user, "cnt", "_s", hour.alias("_own"), F.explode(seen_by).alias("_hour"))
+    before = F.lag("_s").over(Window.partitionBy(user, "_hour").orderBy("_s"))
+    seen = seen.withColumn("_before", before).where(F.col("_own") == F.col("_hour"))
+    starts = seen.select("cnt", "_before", F.explode(F.sequence(F.col("_s") - (n - 1), F.col("_s"))).alias("_start"))
+    new = F.when(F.col("_before") >= F.col("_start"), 0).otherwise(1)
+    return starts.groupBy("_start").agg(F.sum("cnt").alias("pv"), F.sum(new).alias("uv")).select(
+        F.timestamp_seconds(F.col("_start") * slide_s).alias("window_start"),
+        F.timestamp_seconds(F.col("_start") * slide_s + size_s).alias("window_end"), "pv", "uv")
+
+
 def cumulative_counts(df: DataFrame, keys: Sequence[str], ts: str, step_s: int,
                       size_s: int) -> DataFrame:
     """``CUMULATE`` windows: per period of ``size_s``, windows ending at every step.

@@ -85,3 +85,25 @@ def test_cumulative_windows_match_recorded_example(spark):
     out = {(r.user, int(r.window_end.timestamp()) // 60): r.cnt for r in cumulative_counts(df, ["user"], "t", 1800, 3600).collect()}
     assert out == {("Alice", 30): 2, ("Bob", 30): 1, ("Alice", 60): 3, ("Bob", 60): 1,
                    ("Bob", 90): 1, ("Bob", 120): 1, ("Cary", 120): 2}
+
+
+def test_sliding_visitors_equal_brute_force_without_copying_users(spark):
+    from lumenflow.operators import timewindows
+    # users come back within a window, after one, and across the full hour
+    seconds = {"a": [1, 2, 3, 9, 10, 30, 3595, 3599, 3600, 3603, 3612], "b": [2, 11, 3597, 3605], "c": [3601]}
+    rows = [(u, s) for u, times in seconds.items() for s in times]
+    df = spark.createDataFrame(rows, "u string, s long").select("u", F.timestamp_seconds("s").alias("t"))
+    out = timewindows.sliding_visitors(df, "u", "t", 10, 2)
+    want = {}
+    for start in range(-8, 3620, 2):
+        inside = [u for u, s in rows if start <= s < start + 10]
+        if inside:
+            want[start] = (start + 10, len(inside), len(set(inside)))
+    got = out.select(F.unix_seconds("window_start").alias("a"), F.unix_seconds("window_end").alias("b"), "pv", "uv")
+    assert {r.a: (r.b, r.pv, r.uv) for r in got.collect()} == want
+
+
+def test_visitors_are_not_copied_into_each_window(spark, sf001):
+    from lumenflow.plans import clickstream
+    plan = clickstream.views_per_visitor_sliding(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
