@@ -164,16 +164,29 @@ def _check_name(table: str, cols: Sequence[str]) -> str:
     return f"{table}.{cols[0]}" if len(cols) == 1 else f"{table}.({','.join(cols)})"
 
 
+KEYS_PER_TASK = 1_000_000
+
+
 def key_findings(tables: dict[str, DataFrame]) -> DataFrame:
-    """Duplicate primary keys and orphaned foreign keys as (check_name, kind, key_value, cnt)."""
+    """Duplicate primary keys and orphaned foreign keys as (check_name, kind, key_value, cnt).
+
+    Almost every row has a primary key of its own, so a task holds about as
+    many keys as it gets rows. Such keys are dealt over as many tasks as the
+    table's rows need.
+    """
+    tasks = {table: tables[table].count() // KEYS_PER_TASK + 1 for table, _ in PRIMARY_KEYS}
     parts = []
     for table, cols in PRIMARY_KEYS:
         df = tables[table].where(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in cols)))
+        df = df.select(*cols).repartition(tasks[table], *cols)
         dup = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") > 1)
         parts.append(dup.select(F.lit(_check_name(table, cols)).alias("check_name"), F.lit("duplicate").alias("kind"),
                                 F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("key_value"), "cnt"))
     for table, col, target, tcol in FOREIGN_KEYS:
-        vals = tables[table].where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("cnt"))
+        vals = tables[table].where(F.col(col).isNotNull()).select(col)
+        if col in dict(PRIMARY_KEYS)[table]:
+            vals = vals.repartition(tasks[table], col)
+        vals = vals.groupBy(col).agg(F.count(F.lit(1)).alias("cnt"))
         orphan = vals.join(tables[target].select(F.col(tcol).alias(col)), col, "left_anti")
         parts.append(orphan.select(F.lit(_check_name(table, [col])).alias("check_name"), F.lit("orphan").alias("kind"),
                                    F.col(col).cast("string").alias("key_value"), "cnt"))

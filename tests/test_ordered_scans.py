@@ -107,3 +107,16 @@ def test_visitors_are_not_copied_into_each_window(spark, sf001):
     from lumenflow.plans import clickstream
     plan = clickstream.views_per_visitor_sliding(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_key_checks_use_more_tasks_for_more_keys(spark, monkeypatch):
+    from lumenflow.plans import warehouse
+    monkeypatch.setattr(warehouse, "KEYS_PER_TASK", 10, raising=False)
+    columns = {t: list(cols) for t, cols in warehouse.PRIMARY_KEYS}
+    for t, col, _, _ in warehouse.FOREIGN_KEYS:
+        columns[t] += [col] if col not in columns[t] else []
+    tables = {t: spark.range(1, 2).select(*[F.col("id").alias(c) for c in cols]) for t, cols in columns.items()}
+    tables["orders"] = spark.range(1, 96).select(F.when(F.col("id") == 95, 1).otherwise(F.col("id")).alias("o_orderkey"), F.lit(1).alias("o_custkey"))
+    found = warehouse.key_findings(tables)
+    assert [tuple(r) for r in found.collect()] == [("orders.o_orderkey", "duplicate", "1", 2)]
+    assert "], 10" in found._jdf.queryExecution().optimizedPlan().toString()
