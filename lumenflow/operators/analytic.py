@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,8 +78,31 @@ def previous_row(df: DataFrame, key: str, ts: str, tie: str, cols: Sequence[str]
 
 def keyed_profile(views: DataFrame, key: str = "user_name", ts: str = "ts_ms",
                   id_col: str = "view_id", url: str = "url", ttl_ms: int = HOUR_MS,
-                  bucket_ms: int = HOUR_MS) -> DataFrame:
-    """Per record: the previous record within ``ttl_ms``, running counts and the first url."""
+                  bucket_ms: int = HOUR_MS, busy_rows: int = 1_000_000) -> DataFrame:
+    """Per record: the previous record within ``ttl_ms``, running counts and the first url.
+
+    Records with the same id are copies and count once. One shuffle brings all
+    records of a key to one task. Only keys with more than ``busy_rows``
+    records are split into time buckets, as that shuffles their records
+    several times.
+    """
+    views = views.select(id_col, key, ts, url)
+    busy = F.broadcast(views.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > busy_rows).select(key))
+    w = Window.partitionBy(key).orderBy(ts, id_col)
+    # copies agree in time and id, so they are neighbours here
+    once = (views.join(busy, key, "left_anti").withColumn("_before", F.lag(id_col).over(w))
+            .where(~F.col("_before").eqNullSafe(F.col(id_col))))
+    whole = once.select(
+        id_col, key, F.when(F.col(ts) - F.lag(ts).over(w) <= ttl_ms, F.lag(id_col).over(w)).alias("prev_view_id"),
+        F.row_number().over(w).cast("long").alias("views_so_far"),
+        F.row_number().over(Window.partitionBy(key, url).orderBy(ts, id_col)).cast("long").alias("url_views_so_far"),
+        F.first(url).over(w).alias("first_url"))
+    split = views.join(busy, key, "left_semi").dropDuplicates([id_col])
+    return whole.unionByName(_split_profile(split, key, ts, id_col, url, ttl_ms, bucket_ms))
+
+
+def _split_profile(views: DataFrame, key: str, ts: str, id_col: str, url: str, ttl_ms: int, bucket_ms: int) -> DataFrame:
+    """``keyed_profile`` of distinct records, with each key's records spread over time buckets."""
     order = [F.col(ts), F.col(id_col)]
     with_prev = previous_row(views, key, ts, id_col, [id_col, ts], bucket_ms)
     with_prev = with_prev.withColumn(

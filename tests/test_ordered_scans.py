@@ -120,3 +120,27 @@ def test_key_checks_use_more_tasks_for_more_keys(spark, monkeypatch):
     found = warehouse.key_findings(tables)
     assert [tuple(r) for r in found.collect()] == [("orders.o_orderkey", "duplicate", "1", 2)]
     assert "], 10" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _plain_profile(v):
+    w = Window.partitionBy("user_name").orderBy("ts_ms", "view_id")
+    return v.select(
+        "view_id", "user_name", F.when(F.col("ts_ms") - F.lag("ts_ms").over(w) <= 3_600_000, F.lag("view_id").over(w)),
+        F.count("*").over(w), F.count("*").over(Window.partitionBy("user_name", "url").orderBy("ts_ms", "view_id")),
+        F.first("url").over(w))
+
+
+def test_keyed_profile_is_the_same_for_whole_and_split_users(spark):
+    v = sample_views(spark, seed=7)
+    want = sorted(str(tuple(r)) for r in _plain_profile(v).collect())
+    copies = v.unionByName(v.where("view_id % 7 = 0"))
+    for busy_rows in (10_000, 500, 0):
+        got = analytic.keyed_profile(copies, busy_rows=busy_rows)
+        assert sorted(str(tuple(r)) for r in got.collect()) == want, busy_rows
+
+
+def test_keyed_profile_shuffles_views_once(spark):
+    out = analytic.keyed_profile(sample_views(spark, seed=8))
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
