@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,21 +42,32 @@ def _packed(table: pa.Table) -> bytes:
 def _apply_in_buckets(events: DataFrame, key: str, step: Callable, output: str) -> DataFrame:
     """Run ``step(rows, memory, watermark)`` on buckets of keys, each with the rows it has kept so far.
 
-    ``events`` must carry ``event_time``. The step gets all pending rows of a
-    bucket and returns its output rows, the rows to keep, what it remembers
-    of released rows (a frame or None) and the event time at which the bucket
-    is due again (or None).
+    ``events`` must carry ``event_time`` and ``ts_ms``. Rows are only stored
+    until the watermark reaches the earliest of them. Then the step gets all
+    pending rows of a bucket and returns its output rows, the rows to keep,
+    what it remembers of released rows (a frame or None) and the event time
+    at which the bucket is due again (or None).
     """
     names = [c for c in events.columns if c != "event_time"]
     schema = to_arrow_schema(events.select(*names).schema)
+    nothing = pd.DataFrame(columns=T.StructType.fromDDL(output).names)
 
     def run(_, pdfs: Iterator[pd.DataFrame], state: GroupState):
         pending, remembered = state.get if state.exists else (None, None)
         parts = [pa.ipc.open_stream(pending).read_all()] if pending else []
         parts += [pa.Table.from_pandas(pdf[names], schema, preserve_index=False) for pdf in pdfs if len(pdf)]
-        rows = pa.concat_tables(parts or [schema.empty_table()]).to_pandas()
+        table = pa.concat_tables(parts or [schema.empty_table()])
+        earliest, watermark = pc.min(table["ts_ms"]).as_py(), state.getCurrentWatermarkMs()
+        if earliest is not None and earliest > watermark:
+            # no row can be released yet
+            state.update((_packed(table), remembered))
+            state.setTimeoutTimestamp(earliest)
+            yield nothing
+            return
+        rows = table.to_pandas()
+        del parts, table, pending
         memory = pa.ipc.open_stream(remembered).read_all().to_pandas() if remembered else None
-        out, keep, memory, due = step(rows, memory, state.getCurrentWatermarkMs())
+        out, keep, memory, due = step(rows, memory, watermark)
         if len(keep) or memory is not None:
             state.update((_packed(pa.Table.from_pandas(keep[names], schema, preserve_index=False)) if len(keep) else None,
                           None if memory is None else _packed(pa.Table.from_pandas(memory, preserve_index=False))))

@@ -337,3 +337,16 @@ def test_failure_runs_share_state_between_users(spark):
     n = _stored_states(spark, "logins", state.failure_runs_stream, rows,
                        "user_id string, ip string, event_type string, ts_ms long, received_ms long")
     assert 0 < n <= state.BUCKETS
+
+
+def test_waiting_rows_are_stored_without_working_them_out(spark):
+    from lumenflow.streaming import state
+
+    def step(rows, memory, watermark):
+        raise AssertionError("no row can be released yet")
+
+    def stream(s, delay):
+        events = s.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
+        return state._apply_in_buckets(events, "user_name", step, "view_id long")
+
+    assert _stored_states(spark, "waiting", stream, views(0, 20), SCHEMA) > 0
