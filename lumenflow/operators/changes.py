profile_index_search: shuffle the changes of a document once

Symptom: Keeping the index current over ten times the tables wrote 376 MB of shuffle data for 0.01 GB read.
Evidence: Every running value of a document was worked out over stretches of changes and joined back, and the stored documents were shuffled once for the changed ones and again for the others.
Fix: The changes of a document now meet in one task, where plain windows give all running values in one pass. Only documents with more than 65,536 changes are still split, the 1,000 busiest at most.
Effect: at 1 GB of input CPU 1004 -> 827 s, shuffle 2.87 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 547 -> 547 MB; at 6 GB of input CPU 3308 -> 2672 s, shuffle 22.81 -> 11.88 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 4.16 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 1795 -> 1795 MB; with hot keys, at 1 GB of input CPU 1082 -> 842 s, shuffle 2.87 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 547 -> 547 MB.

@@ -4,9 +4,10 @@
 per change. An outcome depends on the earlier changes of the same id, but
 only through running values: whether the document exists (the last change
 that settled it), each field (its last assignment) and the version (a count
-of effective changes). Each is a running aggregate over stretches of ``seq``,
-so the changes of one busy id are spread over many tasks. Ids without changes
-are carried over by an anti-join.
+of effective changes). Each is a running aggregate over the changes of an id,
+which meet in one task. Those of a busy id are cut into stretches of ``seq``
+and spread over many tasks. Ids without changes are carried over by an
+anti-join.
 
 Outcomes (result, status): index -> updated 200 / created 201; create ->
 conflict 409 / created 201; update -> not_found 404, noop 200 (nothing
@@ -30,6 +31,8 @@ from lumenflow.operators.ordered import running_aggregates
 _STRETCH, _PLACE = "_stretch", "_place"
 # The stretch of stored documents, before that of any change.
 _STORED = -(2**62)
+# So many busy ids are split at most, which keeps their table small. Any other has less than a thousandth of the changes.
+_MOST_BUSY = 1000
 EFFECTIVE = ("created", "updated", "deleted")
 
 
@@ -56,9 +59,22 @@ def document_states(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_
     ``result``, ``status``, ``was`` and ``present`` (whether the document
     exists before and after it), ``version`` and the document's values, null
     while it does not exist. Of stored rows that repeat an id the one with the
-    greatest version counts. ``stretch`` is how much of ``seq`` one task takes
-    of an id at a time.
+    greatest version counts. An id with more than ``stretch`` changes is busy:
+    one task takes that much of its ``seq`` at a time.
     """
+    counts = changes.groupBy(id_col).count().filter(F.col("count") > stretch)
+    busy = F.broadcast(counts.orderBy(F.desc("count"), id_col).limit(_MOST_BUSY).select(F.col(id_col).alias("_busy")))
+    if busy.isEmpty():
+        return _states(snapshot, changes, id_col, seq, carry, stretch, split=False)
+    part = lambda rows, how: rows.join(busy, rows[id_col].eqNullSafe(busy["_busy"]), how)
+    whole = _states(snapshot, part(changes, "left_anti"), id_col, seq, carry, stretch, split=False)
+    split = _states(part(snapshot, "left_semi"), part(changes, "left_semi"), id_col, seq, carry, stretch, split=True)
+    return whole.unionByName(split)
+
+
+def _states(snapshot: DataFrame, changes: DataFrame, id_col: str, seq: str, carry: Sequence[str], stretch: int,
+            split: bool) -> DataFrame:
+    """``document_states`` with the changes of an id in one task, or ``split`` by stretches."""
     values = _value_columns(snapshot, id_col)
     here = ~F.coalesce("deleted", F.lit(False)) if "deleted" in snapshot.columns else F.lit(True)
     types = {f.name: f.dataType for f in changes.schema.fields}
@@ -70,14 +86,16 @@ def document_states(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_
         id_col, seq, "op", "fields", *carry, F.lit(None).cast("long").alias("_step"), F.lit(None).cast("boolean").alias("_here"),
         F.coalesce(F.floor(F.col(seq) / stretch).cast("long"), F.lit(_STORED + 1)).alias(_STRETCH),
         *[F.col(c).cast(snapshot.schema[c].dataType).alias(c) for c in values])
-    number = F.row_number().over(Window.partitionBy(id_col, _STRETCH).orderBy(seq, "op", "fields", *values))
-    # Stored, as each running value reads its input twice.
-    rows = stored.unionByName(new).withColumn(_PLACE, number).checkpoint()
+    together, bucket = ([id_col, _STRETCH], _STRETCH) if split else ([id_col], None)
+    number = F.row_number().over(Window.partitionBy(*together).orderBy(_STRETCH, seq, "op", "fields", *values))
+    # Split running values read their input twice, so it is stored for them.
+    stored_if_split = lambda rows: rows.checkpoint() if split else rows
+    rows = stored_if_split(stored.unionByName(new).withColumn(_PLACE, number))
 
     op, is_stored = F.col("op"), F.col(_STRETCH) == _STORED
     order = [F.col(_PLACE)]
     settled = F.when(is_stored, F.col("_here")).when(op.isin("index", "create"), True).when(op == "delete", False)
-    rows = running_aggregates(rows, [id_col], order, _STRETCH, {"_was": _last(settled, settled.isNotNull())}, exclusive=True)
+    rows = running_aggregates(rows, [id_col], order, bucket, {"_was": _last(settled, settled.isNotNull())}, exclusive=True)
     rows = rows.withColumn("was", F.coalesce("_was.value", F.lit(False))).drop("_was")
     was = F.col("was")
 
@@ -87,7 +105,7 @@ def document_states(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_
                           .when(op == "update", was & named), F.lit(False))
 
     before = {f"_old_{i}": _last(F.col(c), assigns(c)) for i, c in enumerate(values)}
-    rows = running_aggregates(rows, [id_col], order, _STRETCH, before, exclusive=True) if values else rows
+    rows = running_aggregates(rows, [id_col], order, bucket, before, exclusive=True) if values else rows
     changed = F.lit(False)
     for i, c in enumerate(values):
         changed = changed | (assigns(c) & ~F.col(c).eqNullSafe(F.col(f"_old_{i}.value")))
@@ -103,7 +121,7 @@ def document_states(snapshot: DataFrame, changes: DataFrame, id_col: str = "doc_
     rows = rows.withColumn("result", result).select(
         id_col, seq, "op", *carry, _STRETCH, _PLACE, "result", "was", present.alias("present"), *after,
         F.when(is_stored, F.coalesce("_step", F.lit(0))).otherwise(F.col("result").isin(*EFFECTIVE).cast("long")).alias("_step"))
-    rows = running_aggregates(rows.checkpoint(), [id_col], order, _STRETCH, {"version": ("sum", "_step")})
+    rows = running_aggregates(stored_if_split(rows), [id_col], order, bucket, {"version": ("sum", "_step")})
     found = F.col("result")
     status = (F.when(found == "created", 201).when(found == "conflict", 409).when(found == "not_found", 404)
               .when(found == "invalid", 400).when(found.isNotNull(), 200))

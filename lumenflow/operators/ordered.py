@@ -48,7 +48,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                       bucket: str, aggs: dict[str, tuple[str, Column | str]],
+                       bucket: str | None, aggs: dict[str, tuple[str, Column | str]],
                        exclusive: bool = False) -> DataFrame:
     """Add running aggregates per key in ``order``.
 
@@ -56,12 +56,16 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     count, sum, min, max. ``keys`` may be empty for a global running value;
     null keys form their own group. The current row is included unless
     ``exclusive`` is set, in which case only strictly earlier rows count.
+    Without a ``bucket`` all rows of a key meet in one task, which needs no
+    more than one shuffle and suits keys that are known to be small.
     """
-    part = [*keys, bucket]
+    part = [*keys, bucket] if bucket else [*keys]
     w_local = (Window.partitionBy(*part).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow))
     local = df.withColumns({name: _LOCAL[kind](col).over(w_local)
                             for name, (kind, col) in aggs.items()})
+    if not bucket:
+        return local
     totals = df.groupBy(*part).agg(*[_LOCAL[kind](col).alias(name)
                                      for name, (kind, col) in aggs.items()])
     w_prev = (Window.partitionBy(*keys).orderBy(bucket)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lumenflow.operators import changes, joins, sequences
@@ -63,7 +64,8 @@ def replay(documents, log):
     return outcomes
 
 
-def test_changes_of_a_busy_document_equal_their_replay(spark, monkeypatch):
+@pytest.mark.parametrize(("stretch", "most_busy"), [(7, 1000), (7, 1), (65_536, 1000)])
+def test_changes_of_a_busy_document_equal_their_replay(spark, monkeypatch, stretch, most_busy):
     # made-up changes, half of them to one document, cut into many stretches
     rng = random.Random(4)
     stored = {str(i): (rng.randrange(1, 4), ("ann", i)) for i in range(8)}
@@ -72,7 +74,8 @@ def test_changes_of_a_busy_document_equal_their_replay(spark, monkeypatch):
             rng.choice([None, [], ["age"], ["username", "other"]])) for seq in range(-200, 200)]
     snap = spark.createDataFrame([(k, v, *values) for k, (v, values) in stored.items()], DOC_SCHEMA)
     ch = spark.createDataFrame([(s, op, k, n, a, f) for s, op, k, n, a, f in log], CHANGE_SCHEMA)
-    monkeypatch.setattr(changes.document_states, "__defaults__", ("doc_id", "seq", (), 7))
+    monkeypatch.setattr(changes.document_states, "__defaults__", ("doc_id", "seq", (), stretch))
+    monkeypatch.setattr(changes, "_MOST_BUSY", most_busy)
     outcomes, new = changes.apply_changes(snap, ch)
     middle = dict(stored)
     replay(middle, [c for c in log if c[0] <= 20])
@@ -88,6 +91,16 @@ def test_changes_of_a_busy_document_equal_their_replay(spark, monkeypatch):
     assert new.count() == len(alive(stored)) and history.groupBy("doc_id", "from_seq").count().filter("count > 1").count() == 0
 
 
+def test_changes_of_ordinary_documents_are_shuffled_once(spark):
+    snap = spark.createDataFrame([("1", 4, "ann", 30), (None, 1, "zed", 5)], DOC_SCHEMA)
+    ch = spark.createDataFrame([(1, "update", "1", None, 31, ["age"]), (2, "delete", None, None, None, None)], CHANGE_SCHEMA)
+    states = changes.document_states(snap, ch)
+    assert sorted((r.seq or 0, r.result, r.version, r.age) for r in states.filter("op is not null").collect()) == [
+        (1, "updated", 5, 31), (2, "deleted", 2, None)]
+    plan = states._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" in plan and "LeftOuter" not in plan
+
+
 def test_changes_to_nothing_and_no_changes(spark):
     snap = spark.createDataFrame([("1", 4, "ann", 30)], DOC_SCHEMA)
     ch = spark.createDataFrame([(1, "index", "2", "bob", 3, None)], CHANGE_SCHEMA)
