periodic_user_view_count: follow a user's timers in one pass

Symptom: Over ten times the tables (2.4 million views) the job wrote 335 MB of shuffle data for 0.03 GB read.
Evidence: Copies of views were removed twice, once for each reader of the views, and every view then went through tables of one-minute stretches, which hardly have fewer rows than the views, and was shuffled again for its running count.
Fix: The distinct views are stored once. One pass over each user's views in time order follows the timers and counts. Only users with more than a million views are still split by time, the 1,000 busiest at most.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 760 -> 325 s, shuffle 3.58 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.19 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 3718 -> 2003 s, shuffle 23.58 -> 11.25 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 1.16 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 856 -> 471 s, shuffle 3.38 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.19 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -156,19 +157,62 @@ def follow_up_timers(df: DataFrame, key: str, ts: str, delay_ms: int = 10_000) -
             .select(key, F.timestamp_millis("_fire").alias("fire_time"), "views"))
 
 
-def periodic_count(df: DataFrame, key: str, ts: str, period_ms: int = 10_000) -> DataFrame:
+def periodic_count(df: DataFrame, key: str, ts: str, period_ms: int = 10_000, busy_rows: int = 1_000_000) -> DataFrame:
     """Per key, a timer armed by a record ``period_ms`` after it (if none is pending).
 
     Each firing reports the key's cumulative record count at that instant;
-    the count never resets. A key's time is cut into stretches of six
-    periods, each worked out apart: for every timer that may be pending at
-    its start, which one it leaves pending. One light pass per key then
-    carries the pending timer through these short tables, and each stretch
-    lists its firings. Records without a time are left out; those without a
-    key form a group of their own.
+    the count never resets. One pass over the records of a key in time order
+    follows its timers. Keys with more than ``busy_rows`` records, the 1,000
+    busiest at most, are split by time instead. Records without a time are
+    left out; those without a key form a group of their own.
+    """
+    # Stored, so that counting the records of each key doesn't work out df a second time.
+    slim = df.filter(F.col(ts).isNotNull()).select(F.col(key).alias("_k"), F.col(ts).cast("long").alias("_t")).checkpoint()
+    counts = slim.groupBy("_k").count().filter(F.col("count") > busy_rows)
+    busy = F.broadcast(counts.orderBy(F.desc("count"), "_k").limit(1000).select(F.col("_k").alias("_busy")))
+    if busy.isEmpty():
+        fired = _whole_periodic_count(slim, period_ms)
+    else:
+        whole, split = (slim.join(busy, F.col("_k").eqNullSafe(F.col("_busy")), how) for how in ("left_anti", "left_semi"))
+        fired = _whole_periodic_count(whole, period_ms).unionByName(_split_periodic_count(split, period_ms))
+    return fired.select(F.col("_k").alias(key), F.timestamp_millis("_t").alias("fire_time"), "cnt")
+
+
+def _whole_periodic_count(slim: DataFrame, period_ms: int) -> DataFrame:
+    """The firings ``_t`` of each key ``_k`` with its count, from one pass over its records."""
+    def follow(batches):
+        key, pending, cnt = None, None, 0
+        for batch in batches:
+            fired = []
+            for k, t in zip(batch["_k"].to_pylist(), batch["_t"].to_pylist()):
+                if pending is None or k != key or t > pending:
+                    if pending is not None:
+                        fired.append((key, pending, cnt))
+                    cnt = cnt if k == key else 0
+                    key, pending = k, t + period_ms
+                cnt += 1
+            yield rows(fired, batch.schema)
+        if pending is not None:
+            yield rows([(key, pending, cnt)], batch.schema)
+
+    def rows(fired, schema):
+        keys, times, counts = zip(*fired) if fired else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(keys, schema.field("_k").type), pa.array(times, pa.int64()),
+                                           pa.array(counts, pa.int64())], ["_k", "_t", "cnt"])
+
+    out = T.StructType([slim.schema["_k"], T.StructField("_t", T.LongType()), T.StructField("cnt", T.LongType())])
+    return slim.repartition("_k").sortWithinPartitions("_k", "_t").mapInArrow(follow, out)
+
+
+def _split_periodic_count(slim: DataFrame, period_ms: int) -> DataFrame:
+    """``_whole_periodic_count`` with each key's records spread over tasks.
+
+    A key's time is cut into stretches of six periods, each worked out apart:
+    for every timer that may be pending at its start, which one it leaves
+    pending. One light pass per key then carries the pending timer through
+    these short tables, and each stretch lists its firings.
     """
     width = 6 * period_ms
-    slim = df.filter(F.col(ts).isNotNull()).select(F.col(key).alias("_k"), F.col(ts).cast("long").alias("_t"))
     slim = slim.withColumn(_B, F.floor(F.col("_t") / width).cast("long"))
     # At most one time per millisecond of a stretch, however many records a key has.
     stretches = slim.groupBy("_k", _B).agg(F.array_sort(F.collect_set("_t")).alias("_times")).checkpoint()
@@ -206,8 +250,7 @@ def periodic_count(df: DataFrame, key: str, ts: str, period_ms: int = 10_000) ->
     instants = slim.select("_k", "_t", F.lit(1).alias("_one")).unionByName(fired)
     counted = running_aggregates(_bucketed(instants, "_t", HOUR_MS), ["_k"], [F.col("_t"), F.col("_one").desc()], _B,
                                  {"cnt": ("sum", "_one")})
-    return counted.filter("_one = 0").select(F.col("_k").alias(key), F.timestamp_millis("_t").alias("fire_time"),
-                                             F.col("cnt").cast("long"))
+    return counted.filter("_one = 0").select("_k", "_t", F.col("cnt").cast("long"))
 
 
 # Earlier than any time, for "no timer is pending".

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -50,7 +51,8 @@ def test_running_leader_newer_record_wins_ties(spark):
     assert out == {1: ("a", 1), 2: ("b", 1), 3: ("b", 2), 4: ("a", 2)}
 
 
-def test_periodic_count_of_a_busy_key_equals_a_plain_loop(spark):
+@pytest.mark.parametrize("busy_rows", [0, 50, 1_000_000])
+def test_periodic_count_of_a_busy_key_equals_a_plain_loop(spark, busy_rows):
     # made-up views: one key in every stretch of time, times before 1970, ties, and views exactly a period apart
     rng = random.Random(6)
     views = [("bot", rng.randrange(-300_000, 300_000)) for _ in range(3000)] + [("exact", i * 10_000) for i in range(40)]
@@ -64,11 +66,18 @@ def test_periodic_count_of_a_busy_key_equals_a_plain_loop(spark):
                 fire = t + 10_000
                 expected.append((str(key), fire, sum(x <= fire for x in times)))
     df = spark.createDataFrame(views + [("untimed", None)], "cnt string, ts_ms long")
-    found = analytic.periodic_count(df.withColumnRenamed("cnt", "who"), "who", "ts_ms")
+    found = analytic.periodic_count(df.withColumnRenamed("cnt", "who"), "who", "ts_ms", busy_rows=busy_rows)
     got = found.selectExpr("string(who)", "unix_millis(fire_time)", "cnt").collect()
     assert sorted((str(k), t, n) for k, t, n in got) == sorted(expected)
 
 
+def test_periodic_count_follows_ordinary_keys_in_one_shuffle(spark):
+    v = spark.createDataFrame([(7, 0), (7, 10000), (7, 10001), (None, 5), (2**60 + 1, 5)], "who long, ts_ms long")
+    out = analytic.periodic_count(v, "who", "ts_ms")
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r.who, r.cnt) for r in out.collect()} == {(7, 2), (7, 3), (None, 1), (2**60 + 1, 1)}
+
+
 def test_periodic_count_arms_after_each_firing(spark):
     v = spark.createDataFrame([("u", t) for t in [0, 3000, 10000, 10001, 25000]], "user_name string, ts_ms long")
     out = sorted((r.fire_time.timestamp() * 1000, r.cnt) for r in analytic.periodic_count(v, "user_name", "ts_ms").collect())
